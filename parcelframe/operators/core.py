@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables at or below this many rows are broadcast; larger ones take a shuffle join.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def pick_per_key(df: DataFrame, keys: list[str], order: list, latest: bool = False,
                  columns: list[str] | None = None) -> DataFrame:
@@ -29,13 +26,16 @@ def pick_per_key(df: DataFrame, keys: list[str], order: list, latest: bool = Fal
 
 
 def dimension_join(big: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a dimension-like table, broadcasting it only when its row count is within bound.
-
-    The count is an explicit size check; beyond the bound the join falls back to a shuffle
-    join (AQE may still convert it at run time from the measured map output size).
+                   bounded: bool = False) -> DataFrame:
+    """Join a per-key statistics or dimension table onto a large table.
+
+    ``bounded=True`` marks a table whose size is fixed by construction (a fixed dimension such
+    as the station list); it is broadcast outright. Otherwise the size check is Spark's own:
+    a derived table comes out of a shuffle, so AQE knows its exact size before planning the
+    join and broadcasts it only when it is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``;
+    beyond that the join stays a shuffle join (with skew-join splitting of hot keys).
     """
-    if dim.count() <= max_broadcast_rows:
+    if bounded:
         dim = F.broadcast(dim)
     return big.join(dim, on, how)
 

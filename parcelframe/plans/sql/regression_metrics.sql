@@ -1,0 +1,9 @@
+-- uses: training_set
+WITH p AS (SELECT deal_amount AS y, building_ar * 1000 AS p FROM training_set
+           WHERE deal_amount IS NOT NULL AND building_ar IS NOT NULL)
+SELECT count(*) AS n,
+       CASE WHEN sum((y - (SELECT avg(y) FROM p)) ^ 2) <> 0
+            THEN 1 - sum((y - p) ^ 2) / sum((y - (SELECT avg(y) FROM p)) ^ 2) END AS r2,
+       100 * avg(abs(y - p) / greatest(abs(y), 1e-12)) AS mape,
+       avg(abs(y - p)) AS mae
+FROM p

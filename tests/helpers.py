@@ -28,7 +28,9 @@ def _norm_value(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits)
+        if v == 0:
+            return 0.0
+        return float(f"{v:.{digits}g}")
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         seq = v.tolist() if hasattr(v, "tolist") else v
         return tuple(_norm_value(x, digits) for x in seq)
@@ -54,8 +56,8 @@ def normalise(df: pd.DataFrame, columns: list[str], digits: int) -> list[tuple]:
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same(spark_df, sql: str, data_dir: str, digits: int = 6) -> None:
-    """Both results hold the same multiset of rows (floats rounded to ``digits`` places)."""
+def assert_same(spark_df, sql: str, data_dir: str, digits: int = 9) -> None:
+    """Both results hold the same multiset of rows (floats to ``digits`` significant digits)."""
     left = spark_df.toPandas()
     right = duckdb_frame(sql, data_dir)
     cols = list(left.columns)
