@@ -7,6 +7,7 @@ import os
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -23,7 +24,7 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm_value(v, digits: int):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -31,9 +32,13 @@ def _norm_value(v, digits: int):
         if v == 0:
             return 0.0
         return float(f"{v:.{digits}g}")
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        seq = v.tolist() if hasattr(v, "tolist") else v
+    if isinstance(v, np.generic):
+        return _norm_value(v.item(), digits)
+    if isinstance(v, (list, tuple, np.ndarray)):
+        seq = v.tolist() if isinstance(v, np.ndarray) else v
         return tuple(_norm_value(x, digits) for x in seq)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm_value(x, digits)) for k, x in v.items()))
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
