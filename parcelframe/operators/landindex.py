@@ -40,12 +40,14 @@ def key_collisions(regions: DataFrame, raw_index: DataFrame) -> DataFrame:
 
 
 def fill_nameless_city(deals: DataFrame, regions: DataFrame) -> DataFrame:
-    """Give deals of the nameless-city code the district name from the region dimension."""
+    """``sgg_name_filled``: the received district name, or for deals of the nameless-city code
+    with a blank name, the name from the region dimension (``sggNm`` stays as received)."""
     name = (regions.filter(F.col("sgg_cd") == NAMELESS_CITY_CODE)
                    .select(F.col("sgg_cd").alias("sggCd"), F.col("sgg_nm").alias("_city_nm")))
     out = dimension_join(deals, name, ["sggCd"], "left")
     fix = (F.col("sggCd") == NAMELESS_CITY_CODE) & X.is_blank("sggNm") & F.col("_city_nm").isNotNull()
-    return out.withColumn("sggNm", F.when(fix, F.col("_city_nm")).otherwise(F.col("sggNm"))).drop("_city_nm")
+    return (out.withColumn("sgg_name_filled", F.when(fix, F.col("_city_nm")).otherwise(F.col("sggNm")))
+               .drop("_city_nm"))
 
 
 def attach_index(deals: DataFrame, master: DataFrame, base_month: str = BASE_MONTH) -> DataFrame:
@@ -57,7 +59,8 @@ def attach_index(deals: DataFrame, master: DataFrame, base_month: str = BASE_MON
     month_idx = master.select("sgg_key", "deal_ym", "land_index")
     base_idx = master.filter(F.col("deal_ym") == base_month).select(
         "sgg_key", F.col("land_index").alias("latest_index"))
-    out = deals.withColumn("sgg_key", X.region_key("sggNm"))
+    name = "sgg_name_filled" if "sgg_name_filled" in deals.columns else "sggNm"
+    out = deals.withColumn("sgg_key", X.region_key(name))
     out = dimension_join(out, month_idx, ["sgg_key", "deal_ym"], "left")
     out = dimension_join(out, base_idx, ["sgg_key"], "left")
     price = F.try_divide(F.col("deal_amount") * 10000, F.col("building_ar"))
