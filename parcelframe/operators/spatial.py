@@ -9,13 +9,12 @@ an equi-join on the cell id followed by the exact distance predicate.
 from __future__ import annotations
 
 import math
-import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelframe.functions import expr as X
-from parcelframe.session import checkpoint_dir, ensure_checkpoint_dir
+from parcelframe.session import materialise
 
 METRES_PER_DEGREE_LAT = 111_194.9  # great-circle metres per degree on the 6371 km sphere
 MAX_INLINE_STATIONS = 256
@@ -106,14 +105,7 @@ def count_within(points: DataFrame, sites: DataFrame, radius_m: float, site_key:
 
 
 def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Cut the lineage of an iteration input: a reliable checkpoint in the shared folder named
-    by ``spark.checkpoint.dir``. Only a local-mode session without one gets a fresh scratch
-    folder of its own."""
-    if not checkpoint_dir(spark):
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder for iterative jobs")
-        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="parcelframe-ckpt-"))
-    return df.checkpoint(eager=True)
+    return materialise(spark, df)
 
 
 def knn_surface(spark: SparkSession, pts: DataFrame, k: int = 15, key: list[str] | None = None,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +54,28 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables.
+
+    On a cluster this is ``spark.checkpoint.dir`` and must be set; only a local-mode session
+    without one gets a fresh scratch folder of its own.
+    """
+    current = checkpoint_dir(spark)
+    if current:
+        return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+    return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="parcelframe-ckpt-"))
+
+
+def materialise(spark: SparkSession, df):
+    """Cut lineage with a reliable checkpoint in the shared folder (never a local checkpoint)."""
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder path under the shared folder for one run's outputs."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
