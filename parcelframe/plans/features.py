@@ -95,9 +95,3 @@ def regression_metrics_of(pairs: DataFrame, y: str = "y", p: str = "p") -> DataF
         F.when(sst != 0, 1 - F.sum(err * err) / sst).alias("r2"),
         (100 * F.avg(F.abs(err) / F.greatest(F.abs(F.col(y)), F.lit(1e-12)))).alias("mape"),
         F.avg(F.abs(err)).alias("mae"))
-
-
-def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metrics of a stand-in prediction (area x 1000) against deal amounts."""
-    t = training_rows(spark, data_dir)
-    return regression_metrics_of(t.select(F.col("deal_amount").alias("y"), (F.col("building_ar") * 1000).alias("p")))
