@@ -113,10 +113,13 @@ def unwrap_items(payloads: DataFrame, payload_col: str = "payload") -> DataFrame
                             F.col("item_pos").cast("int"), "item.*"))
 
 
-def common_area_match(deals: DataFrame, units: DataFrame) -> DataFrame:
+def common_area_match(deals: DataFrame, units: DataFrame, dong: str | None = None) -> DataFrame:
     """Per deal: the strata unit on the deal's lot and floor whose area is within 0.5 m2 of the
     deal area (smallest pos), and the sum of that unit's common areas (2 dp; 0.0 if none).
 
+    The lot is (district code, main lot, sub lot); ``dong`` names a deal column holding the
+    legal-dong code when the lot should be matched on it too.
+
     Units are matched by an equi-join on (district code, main lot, sub lot, floor, area bucket)
     plus the band predicate on area, so candidates are only near-area units of the same floor.
     """
@@ -124,15 +127,17 @@ def common_area_match(deals: DataFrame, units: DataFrame) -> DataFrame:
     main, sub = lot_parts("jibun")
     # Area buckets 0.5 m2 wide: a unit within 0.5 of the deal area lies in the deal's bucket or
     # a neighbouring one, so the band predicate only checks near candidates.
+    lot = ["sigunguCd", "bun", "ji"] if dong is None else ["sigunguCd", "bjdongCd", "bun", "ji"]
+    dong_col = [] if dong is None else [F.col(dong).alias("bjdongCd")]
     strata = (deals.filter(F.col("buildingType") == STRATA)
-                   .select("src_file", "item_pos", F.col("sggCd").alias("sigunguCd"), main.alias("bun"),
+                   .select("src_file", "item_pos", F.col("sggCd").alias("sigunguCd"), *dong_col, main.alias("bun"),
                            sub.alias("ji"), F.trim(F.col("floor")).alias("flrNo"), "building_ar",
                            F.explode(F.array(*[F.floor(F.col("building_ar") / 0.5) + d for d in (-1, 0, 1)]))
                             .alias("bucket")))
     excl = (units.filter(F.col("exposPubuseGbCd") == EXCLUSIVE)
-                 .select("sigunguCd", "bun", "ji", "flrNo", "pos", "mgmBldrgstPk", X.number("area").alias("u_area"))
+                 .select(*lot, "flrNo", "pos", "mgmBldrgstPk", X.number("area").alias("u_area"))
                  .withColumn("bucket", F.floor(F.col("u_area") / 0.5)))
-    cand = (strata.join(excl, ["sigunguCd", "bun", "ji", "flrNo", "bucket"], "inner")
+    cand = (strata.join(excl, [*lot, "flrNo", "bucket"], "inner")
                   .filter(F.abs(F.col("u_area") - F.col("building_ar")) < 0.5))
     unit = (cand.groupBy("src_file", "item_pos")
                 .agg(F.min(F.struct("pos", "mgmBldrgstPk"))["mgmBldrgstPk"].alias("unit_pk")))

@@ -52,26 +52,31 @@ def cafe_count_200m(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.count_within(loc, cafes, CAFE_RADIUS_M, "poi_id", name="cafe_count_200m")
 
 
-def transfer_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct lines at the nearest subway station: line labels of in-range subway POIs whose
-    name contains the nearest POI's base station name."""
-    loc = cached_locations(spark, data_dir)
-    pois = subway_pois(spark, data_dir).select("poi_id", "place_name", "category_name", "lat", "lng")
-    cand = spatial.radius_candidates(loc, pois, SUBWAY_RADIUS_M, "address_key",
+def subway_line_counts(locations: DataFrame, subway: DataFrame, point_key: str = "address_key") -> DataFrame:
+    """Per located point, the distinct lines at its nearest subway station within 5 km: line
+    labels of in-range subway POIs whose name contains the nearest POI's base station name
+    (at least 1 when a station is in range; null when none is)."""
+    pois = subway.select("poi_id", "place_name", "category_name", "lat", "lng")
+    cand = spatial.radius_candidates(locations, pois, SUBWAY_RADIUS_M, point_key,
                                      ["poi_id", "place_name", "category_name"])
-    nearest = (cand.groupBy("address_key").agg(F.min(F.struct("dist", "poi_id", "place_name")).alias("_n"))
-                   .select("address_key", F.col("_n.place_name").alias("_nearest_name")))
+    nearest = (cand.groupBy(point_key).agg(F.min(F.struct("dist", "poi_id", "place_name")).alias("_n"))
+                   .select(point_key, F.col("_n.place_name").alias("_nearest_name")))
     base = F.substring_index(F.substring_index(F.col("_nearest_name"), " ", 1), "역", 1)
     parts = F.split(F.col("category_name"), " > ")
     label = F.coalesce(F.get(parts, 2), F.col("place_name"))
-    lines = (cand.join(nearest.withColumn("_base", base), "address_key")
+    lines = (cand.join(nearest.withColumn("_base", base), point_key)
                  .filter(F.col("place_name").contains(F.col("_base")))
-                 .groupBy("address_key").agg(F.countDistinct(label).alias("_n")))
-    out = nearest.join(lines, "address_key", "left")
-    return (loc.select("address_key").join(out, "address_key", "left")
-               .select("address_key", F.when(F.col("_nearest_name").isNotNull(),
-                                             F.greatest(F.coalesce(F.col("_n"), F.lit(0)), F.lit(1)))
-                       .cast("int").alias("subway_line_count")))
+                 .groupBy(point_key).agg(F.countDistinct(label).alias("_n")))
+    out = nearest.join(lines, point_key, "left")
+    return (locations.select(point_key).join(out, point_key, "left")
+                     .select(point_key, F.when(F.col("_nearest_name").isNotNull(),
+                                               F.greatest(F.coalesce(F.col("_n"), F.lit(0)), F.lit(1)))
+                             .cast("int").alias("subway_line_count")))
+
+
+def transfer_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct lines at the nearest subway station of each cached location."""
+    return subway_line_counts(cached_locations(spark, data_dir), subway_pois(spark, data_dir))
 
 
 def priced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
