@@ -41,15 +41,12 @@ def common_area_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return common_area_rows(spark, data_dir)
 
 
-def masked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register-merged deal rows with common area from the unit match and false zeros nulled.
+def mask_false_zeros(rows: DataFrame) -> DataFrame:
+    """Null the false zeros of ``pubuse_ar`` and ``parking_count``, keeping the raw values.
 
     A zero common area is never real; zero parking is kept only for small old buildings
     (built before 1980 and at most 30 m2), where it is plausible.
     """
-    merged = merged_register_rows(spark, data_dir)
-    areas = common_area_rows(spark, data_dir).select(*KEY, "pubuse_ar")
-    rows = merged.join(areas, KEY, "left")
     year = X.number("build_year")
     keep_zero = F.coalesce((year < 1980) & (F.col("building_ar") <= 30), F.lit(False))
     return (rows.withColumn("pubuse_ar_raw", F.col("pubuse_ar"))
@@ -60,6 +57,17 @@ def masked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                                                     F.lit(None).cast("int")).otherwise(F.col("parking_count"))))
 
 
+def with_common_area(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    """Rows with ``pubuse_ar`` from the register unit match of their deal."""
+    areas = common_area_rows(spark, data_dir).select(*KEY, "pubuse_ar")
+    return rows.join(areas, KEY, "left")
+
+
+def masked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register-merged deal rows with common area from the unit match and false zeros nulled."""
+    return mask_false_zeros(with_common_area(spark, data_dir, merged_register_rows(spark, data_dir)))
+
+
 def false_zero_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     return masked_rows(spark, data_dir).select(*KEY, "pubuse_ar", "parking_count")
 
@@ -71,20 +79,24 @@ def masking_counts(masked: DataFrame) -> dict:
     return row.asDict()
 
 
-def backsolved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Masked rows with missing common area and parking back-solved from group ratios.
+def backsolve_common_parking(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Fill missing common area and parking from group ratios.
 
-    share = area / (area + common) and ratio = parking / area are averaged per
-    (sub-district, building use), falling back to the global means; the share is clipped at
-    0.99 before ``common = area * (1/share - 1)``; both columns are rounded to 2 decimals.
+    share = area / (area + common) and ratio = parking / area are averaged per ``keys``
+    (default sub-district and building use), falling back to the global means; the share is
+    clipped at 0.99 before ``common = area * (1/share - 1)``; both columns are rounded to 2
+    decimals. The group means come from one grouped aggregate joined back by key.
     """
-    rows = masked_rows(spark, data_dir)
+    keys = keys or ["umdNm", "buildingUse"]
     share = F.try_divide(F.col("building_ar"), F.col("building_ar") + F.col("pubuse_ar"))
     ratio = F.try_divide(F.col("parking_count").cast("double"), F.col("building_ar"))
     rows = rows.withColumn("_share", share).withColumn("_ratio", ratio)
-    keys = ["umdNm", "buildingUse"]
-    stats = (rows.filter(F.col("umdNm").isNotNull() & F.col("buildingUse").isNotNull())
-                 .groupBy(*keys).agg(F.avg("_share").alias("_gs"), F.avg("_ratio").alias("_gr")))
+    not_null = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        not_null = c if not_null is None else not_null & c
+    stats = (rows.filter(not_null).groupBy(*keys)
+                 .agg(F.avg("_share").alias("_gs"), F.avg("_ratio").alias("_gr")))
     g = rows.agg(F.avg("_share").alias("s"), F.avg("_ratio").alias("r")).first()
     rows = rows.join(stats, keys, "left")
     s = F.coalesce(F.col("_gs"), F.lit(g["s"]).cast("double"))
@@ -97,5 +109,10 @@ def backsolved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                 .drop("_share", "_ratio", "_gs", "_gr"))
 
 
+def backsolved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked rows with missing common area and parking back-solved from group ratios."""
+    return backsolve_common_parking(masked_rows(spark, data_dir))
+
+
 def ratio_backsolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return backsolved_rows(spark, data_dir).select(*KEY, "pubuse_ar", "parking")
