@@ -23,7 +23,7 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     Later steps read the files instead of recomputing, also after the loss of an executor.
     """
     path = f"{run_dir(spark, name)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelframe.llm import (decontaminate, exact_dedup, near_dedup, packing, quality, token_count,
-                             token_store, toxicity)
-from parcelframe.llm.corpus import tokenizer_file
+from parcelframe.llm import (decontaminate, exact_dedup, language_model, near_dedup, packing, quality, repeats,
+                             token_count, token_store, toxicity)
+from parcelframe.llm.corpus import remainder, tokenizer_file
 from parcelframe.llm.tokens import VOCABULARY_FILE
 from parcelframe.session import run_dir
 from parcelframe.sources.tables import load
@@ -60,3 +60,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and unigram tokens of every document."""
     return token_count.count_tokens(load(spark, data_dir, "documents"), tokenizer_file(token_count.PIECES_FILE))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    cut = repeats.remove_repeats(spark, load(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a bigram model of nine tenths of them."""
+    held_out = remainder("doc_id", 10) == 0
+    scores = language_model.score_texts(spark, load(spark, data_dir, "documents"), ~held_out)
+    return scores.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -35,7 +35,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, stripe_mb
         for batch in batches:
             for at in range(0, batch.num_rows, _ROWS):
                 rows = batch.slice(at, _ROWS)
-                ids = list(texts.encode(rows["text"].to_pylist()))
+                ids = texts.encode(rows["text"].to_pylist())
                 lengths = np.fromiter(map(len, ids), np.int64, len(ids))
                 ends = np.cumsum(lengths)
                 lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32),

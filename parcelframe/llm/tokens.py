@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-
 import numpy as np
 
 END_ID = 0
@@ -12,6 +10,21 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 # A space beside other white space belongs to a run of white space, which the tokenizer splits
 # by its own rule; such texts are encoded in one go.
 _SPACE_RUN = re.compile(r" \s|[^\S ] ")
+# The tokenizer's own control mark, which its text form stands for.
+_SPECIAL = "<|endoftext|>"
+
+
+class _Index(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
 
 
 class TextEncoder:
@@ -23,56 +36,57 @@ class TextEncoder:
     more than ``max_words`` of them, which bounds the memory and changes no result.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
+        # Ids whose piece starts with a space; a word holds no other space, so they mark its start.
+        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.spaced[[i for piece, i in self.tokenizer.get_vocab().items() if piece.startswith("\u0120")]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.index: dict[str, int] = {}
+        self.index = _Index()
         self.ids = np.empty(1 << 20, dtype=np.uint32)
-        self.ends = np.zeros(1 << 16, dtype=np.int64)
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        batch = getattr(self.tokenizer, "encode_batch_fast", self.tokenizer.encode_batch)
-        return [e.ids for e in batch(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 20_000):
-            part = words[at:at + 20_000]
-            found = self._encode([" " + w for w in part])
-            known, used = len(self.index), self.ends[len(self.index)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
-            while used + len(flat) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-            while known + len(part) + 1 > len(self.ends):
-                self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-            self.ids[used:used + len(flat)] = flat
-            self.ends[known + 1:known + 1 + len(part)] = used + np.cumsum(lengths)
-            self.index.update(zip(part, range(known, known + len(part))))
-
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        self.ends = np.zeros(1, dtype=np.int64)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self) -> None:
+        """Encode the words that were numbered last, many in one text."""
+        new, self.index.new = self.index.new, []
+        flat = np.concatenate(self._encode(["".join([" " + w for w in new[i:i + 500]]) for i in range(0, len(new), 500)]))
+        used = self.ends[-1]
+        while used + len(flat) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
+        self.ids[used:used + len(flat)] = flat
+        starts = np.flatnonzero(self.spaced[flat])
+        self.ends = np.concatenate([self.ends, used + starts[1:], [used + len(flat)]])
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text followed by :data:`END_ID`, as unsigned 32-bit integers."""
+        if len(self.index) > self.max_words:
+            self._forget()
+        heads, words, counts = [], [], []
         for text in texts:
             text = text or ""
-            words = text.split(" ")
-            if len(words) == 1 or text[0] == " " or text[-1] == " " or _SPACE_RUN.search(text):
-                yield np.array([*self._encode([text])[0], END_ID], dtype=np.uint32)
-                continue
-            if len(self.index) > self.max_words:
-                self._forget()
-            new = [w for w in set(words[1:]) if w not in self.index]
-            if new:
-                self._learn(new)
-            at = np.fromiter(map(self.index.__getitem__, words[1:]), np.int64, len(words) - 1)
-            start, length = self.ends[at], self.ends[at + 1] - self.ends[at]
-            stop = np.cumsum(length)
-            head = np.array(self._encode([words[0]])[0], dtype=np.uint32)
-            body = self.ids[np.arange(stop[-1]) + np.repeat(start - stop + length, length)]
-            yield np.concatenate([head, body, [END_ID]]).astype(np.uint32, copy=False)
+            split = text.split(" ")
+            if text[:1] == " " or text[-1:] == " " or _SPACE_RUN.search(text) or _SPECIAL in text:
+                split = [text]
+            heads.append(split[0])
+            counts.append(len(split) - 1)
+            words += split[1:]
+        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        if self.index.new:
+            self._learn()
+        start, length = self.ends[at], self.ends[at + 1] - self.ends[at]
+        stops = np.concatenate([[0], np.cumsum(length)])
+        body = self.ids[np.arange(stops[-1]) + np.repeat(start - stops[:-1], length)]
+        cuts = stops[np.cumsum([0, *counts])].tolist()
+        end = np.array([END_ID], dtype=np.uint32)
+        return [np.concatenate([head, body[a:b], end]) for head, a, b in zip(self._encode(heads), cuts[:-1], cuts[1:])]
 
 
 _encoders: dict[str, TextEncoder] = {}
