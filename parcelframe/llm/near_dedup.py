@@ -81,21 +81,22 @@ def estimated_similarity(a: str, b: str) -> Column:
     return 1 + F.log(inner) / (2 * SAMPLES * -math.log(1 - 2 / SKETCH_BITS))
 
 
-def candidate_links(spark: SparkSession, leaders: DataFrame, similarity: float) -> DataFrame:
+def candidate_links(spark: SparkSession, leaders: DataFrame, similarity: float, steps: int = 3) -> DataFrame:
     """Links that connect, directly or through others, all pairs which may reach ``similarity``.
 
     In every band with two or more documents, each is compared with the band's smallest id, the
-    centre. Documents near the centre are linked to it and leave the band. If u has left it, any v
-    similar enough to u is at most the sum of both distances from the centre, and is linked to it as
-    well. The others go on to the next step, with the smallest of them as the centre. So no band is
-    gathered in one task and no pairs are built within it, however many documents it holds.
+    centre, and linked to it if it is within reach. A band is done when all are. Otherwise those out
+    of reach go on to the next step, with the smallest of them as the centre, together with all that
+    may be similar to one of them: distances add up, so these are not near the old centre. After
+    ``steps`` steps, what is left of a band is linked as a whole; the full sets decide later. No band
+    is gathered in one task and no pairs are built within it, however many documents it holds.
     """
     noise = 4 * math.sqrt(similarity * (1 - similarity) / SAMPLES)
     near = similarity - noise
     reach = max(0.0, near - (1 - similarity) - 2 * noise)
     pool = leaders.select("doc_id", "sketch", F.explode("bands").alias("band"))
     found = None
-    while True:
+    for step in range(steps):
         centres = (pool.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("n"))
                    .where("n > 1").drop("n"))
         rows = pool.join(centres, "band")
@@ -103,11 +104,12 @@ def candidate_links(spark: SparkSession, leaders: DataFrame, similarity: float)
         compared = stored(spark, rows.where("doc_id != centre").join(sketches, "centre")
                           .select("band", "doc_id", "centre", "sketch",
                                   estimated_similarity("sketch", "centre_sketch").alias("similarity")), "band-members")
-        links = compared.where(F.col("similarity") >= reach).select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
+        linked = F.col("similarity") >= (reach if step < steps - 1 else -math.inf)
+        links = compared.where(linked).select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
         found = links if found is None else found.union(links)
-        pool = compared.where(F.col("similarity") < near).select("doc_id", "sketch", "band")
-        if pool.isEmpty():
-            return found
+        unlinked = compared.where(F.col("similarity") < reach).select("band").distinct()
+        pool = compared.where(F.col("similarity") < near).join(unlinked, "band", "left_semi").select("doc_id", "sketch", "band")
+    return found
 
 
 def linked_in_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
