@@ -94,21 +94,21 @@ def candidate_links(spark: SparkSession, leaders: DataFrame, similarity: float,
     noise = 4 * math.sqrt(similarity * (1 - similarity) / SAMPLES)
     near = similarity - noise
     reach = max(0.0, near - (1 - similarity) - 2 * noise)
-    pool = leaders.select("doc_id", "sketch", F.explode("bands").alias("band"))
+    pool = leaders.select("doc_id", F.explode("bands").alias("band"))
+    sketches = leaders.select("doc_id", "sketch")
+    centre_sketches = sketches.toDF("centre", "centre_sketch")
     found = None
     for step in range(steps):
         centres = (pool.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("n"))
                    .where("n > 1").drop("n"))
-        rows = pool.join(centres, "band")
-        sketches = leaders.select(F.col("doc_id").alias("centre"), F.col("sketch").alias("centre_sketch"))
-        compared = stored(spark, rows.where("doc_id != centre").join(sketches, "centre")
-                          .select("band", "doc_id", "centre", "sketch",
-                                  estimated_similarity("sketch", "centre_sketch").alias("similarity")), "band-members")
+        rows = pool.join(centres, "band").where("doc_id != centre")
+        compared = stored(spark, rows.join(sketches, "doc_id").join(centre_sketches, "centre")
+                          .select("band", "doc_id", "centre", estimated_similarity("sketch", "centre_sketch").alias("similarity")), "band-members")
         linked = F.col("similarity") >= (reach if step < steps - 1 else -math.inf)
         links = compared.where(linked).select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
         found = links if found is None else found.union(links)
         unlinked = compared.where(F.col("similarity") < reach).select("band").distinct()
-        pool = compared.where(F.col("similarity") < near).join(unlinked, "band", "left_semi").select("doc_id", "sketch", "band")
+        pool = compared.where(F.col("similarity") < near).join(unlinked, "band", "left_semi").select("doc_id", "band")
     return found
 
 
