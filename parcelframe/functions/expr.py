@@ -25,6 +25,15 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WHITE_SPACE = " \t\n\x0b\f\r\u00a0\u3000"
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
+def trimmed(c) -> Column:
+    """Text without the white space around it."""
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
+
+
 def finite_or_null(c) -> Column:
     """NaN and infinities become null, so aggregates never see them."""
     c = col_of(c)
@@ -32,24 +41,28 @@ def finite_or_null(c) -> Column:
 
 
 def number(c) -> Column:
-    """Text trimmed of surrounding spaces, as a double; null when not a finite number."""
-    return finite_or_null(F.trim(col_of(c)).try_cast("double"))
+    """Text trimmed of surrounding white space, as a double; null when it is not a finite decimal number.
+
+    The pattern keeps out texts such as ``5d`` and ``3F``, which a cast would read as numbers.
+    """
+    text = trimmed(c)
+    return finite_or_null(F.when(text.rlike(NUMBER), text).try_cast("double"))
 
 
 def money(c) -> Column:
     """Comma-formatted money text (units of 10,000 KRW) as a double; null when unparsable."""
-    return finite_or_null(F.trim(F.regexp_replace(col_of(c), ",", "")).try_cast("double"))
+    return number(F.regexp_replace(col_of(c), ",", ""))
 
 
 def integer(c) -> Column:
-    """Text trimmed of surrounding spaces, as an int; null when not an integer."""
-    return F.trim(col_of(c)).try_cast("int")
+    """Text trimmed of surrounding white space, as an int; null when not an integer."""
+    return trimmed(c).try_cast("int")
 
 
 def is_blank(c) -> Column:
-    """Null, empty or only spaces."""
+    """Null, empty or only white space."""
     c = col_of(c)
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | (trimmed(c) == "")
 
 
 def round_even(c, digits: int = 2) -> Column:

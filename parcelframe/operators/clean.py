@@ -25,7 +25,8 @@ LAND_USES = ["일반상업", "근린상업", "중심상업", "제1종일반주
 # Deals that are not ordinary single-buyer sales of a regular building: share deals are marked
 # in dealingGbn / buyer type, special-use buildings by their use.
 SHARE_DEAL_MARKERS = ["지분"]
-SPECIAL_USES = ["위락시설", "의료시설", "교육연구시설", "기타"]
+# Religious and burial buildings are no ordinary market goods.
+SPECIAL_USES = ["종교시설", "묘지관련시설", "묘지 관련 시설"]
 
 
 def drop_cancelled(df: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def live_versions(state: DataFrame) -> DataFrame:
 
 def floor_text(c) -> Column:
     """Floor trimmed; blank, 'nan' in any case, 'None' and null become 'Unknown'."""
-    t = F.trim(X.col_of(c))
+    t = X.trimmed(c)
     unknown = t.isNull() | (t == "") | (F.lower(t) == "nan") | (t == "None")
     return F.when(unknown, F.lit("Unknown")).otherwise(t)
 

@@ -176,7 +176,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for c in deals.columns:
         aggs.append(count_if(F.col(c).isNull()).alias(f"null__{c}"))
-        blank = (F.col(c).isNotNull() & (F.trim(F.col(c)) == "")) if c in string_cols else F.lit(False)
+        blank = (F.col(c).isNotNull() & (X.trimmed(c) == "")) if c in string_cols else F.lit(False)
         aggs.append(count_if(blank).alias(f"blank__{c}"))
     wide = deals.agg(*aggs)
     stack = ", ".join(f"'{c}', `null__{c}`, `blank__{c}`" for c in deals.columns)

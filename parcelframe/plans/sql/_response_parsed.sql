@@ -1,5 +1,5 @@
 response_parsed AS (
-  SELECT r.* REPLACE (coalesce(r.task_id, nullif(regexp_extract(r.file_name, '^(\d{5}_\d{6})\.json$', 1), '')) AS task_id),
+  SELECT r.*,
     p.kind, p.raw_code, p.items,
     CASE WHEN p.kind = 'xml' AND p.raw_code IN ('00', '000') THEN true
          WHEN p.kind = 'json' AND p.raw_code IN ('00', '000') AND p.items IS NOT NULL THEN true

@@ -45,15 +45,9 @@ def looks_json(body: Column) -> Column:
     return F.ltrim(body).startswith("{")
 
 
-def task_of(task_id: Column, file_name: Column) -> Column:
-    """The response's task id; when it is missing, the ``{code}_{yyyymm}`` stem of its file name."""
-    return F.coalesce(task_id, F.nullif(F.regexp_extract(file_name, r"^(\d{5}_\d{6})\.json$", 1), F.lit("")))
-
-
 def parse_deal_bodies(responses: DataFrame) -> DataFrame:
     """Add ``kind`` (json / xml / other), ``result_code``, ``result_msg`` and ``items``."""
     body = F.col("body")
-    responses = responses.withColumn("task_id", task_of(F.col("task_id"), F.col("file_name")))
     js = F.from_json(F.when(looks_json(body), body), JSON_SCHEMA, JSON_OPTIONS)
     xml = F.from_xml(F.when(looks_xml(body), body), XML_SCHEMA, XML_OPTIONS)
     return (responses
