@@ -6,12 +6,16 @@ Each public function takes ``(spark, data_dir)`` — ``data_dir`` holds the inpu
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.functions import expr as X
 from parcelframe.operators import clean, landindex
 from parcelframe.operators.core import count_if
+from parcelframe.session import run_dir
+from parcelframe.sources import csvfiles
 from parcelframe.sources.tables import Tables
 
 TRAINING_COLUMNS = ["src_file", "item_pos", "sggCd", "sggNm", "umdNm", "jibun", "deal_amount", "building_ar",
@@ -216,3 +220,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.lit(None).cast("double").alias("p95"), F.col("top.v").alias("top_value"),
                           (-F.col("top.neg") / F.col("total")).alias("top_share")))
     return nums.unionByName(cats)
+
+
+def deal_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all raw deals as CSV files, read them back with declared types and log both row counts."""
+    deals, path = Tables(spark, data_dir).deals, f"{run_dir(spark, 'deals-csv')}/deals"
+    csvfiles.write_csv(deals, path)
+    read = csvfiles.read_csv(spark, path, deals.schema)
+    logging.getLogger(__name__).info("deals written: %d, read: %d", deals.count(), read.count())
+    return read

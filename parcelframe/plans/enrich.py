@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.operators import cache, encode, impute
+from parcelframe.operators.core import dimension_join
 from parcelframe.plans.deals import training_rows
 from parcelframe.sources.tables import Tables
 
@@ -112,3 +113,14 @@ def coordinate_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = merged_register_rows(spark, data_dir)
     out = impute.fill_from_group(rows, ["umdNm"], ["lat", "lng"], "median", flag_suffix="_was_null")
     return out.select(*KEY, "lat", "lng", (F.col("lat_was_null") | F.col("lng_was_null")).alias("filled"))
+
+
+def group_mean_fill(spark: SparkSession, data_dir: str, default_floor_ratio: float = 220.0) -> DataFrame:
+    """Missing coverage ratios from the sub-district mean, else the overall one; missing floor-area
+    ratios from the mean of the land use, else ``default_floor_ratio``."""
+    rows = merged_feature_rows(spark, data_dir)
+    filled = impute.fill_from_group(rows, ["umdNm"], ["bcRat"], "mean")
+    means = impute.group_stats(rows, ["landUse"], {"vlRat": F.col("vlRat")}, "mean")
+    return (dimension_join(filled, means, ["landUse"], "left")
+            .select(*KEY, F.round("bcRat", 2).alias("bcRat"),
+                    F.round(F.coalesce("vlRat", "_g_vlRat", F.lit(default_floor_ratio)), 2).alias("vlRat")))
