@@ -123,6 +123,12 @@ def is_corporate(buyer="buyerGbn", seller="slerGbn") -> Column:
             | F.coalesce(X.col_of(seller) == CORPORATE, F.lit(False)))
 
 
+def with_own_facts(items: DataFrame) -> DataFrame:
+    """Build year, lot area and corporate flag as the deal itself states them, where ``items`` lacks the columns."""
+    facts = {"build_year": X.integer("buildYear"), "plottage_ar": X.number("plottageAr"), "is_corporate_deal": is_corporate()}
+    return items.withColumns({name: fact for name, fact in facts.items() if name not in items.columns})
+
+
 def one_hot(df: DataFrame, column: str, values: list[str], prefix: str | None = None) -> DataFrame:
     """0/1 indicator per declared value; null and undeclared values are all zeros."""
     prefix = prefix or column

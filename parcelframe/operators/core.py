@@ -40,12 +40,14 @@ def dimension_join(big: DataFrame, dim: DataFrame, on, how: str = "left",
     return big.join(dim, on, how)
 
 
-def null_safe_key_equal(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+def latitude_key(row_key: list[str], lat: str = "lat", lng: str = "lng") -> Column:
+    """Latitude as the key of a left join on coordinates.
+
+    Rows without a point get values over 1,000, which match nothing and differ from row to row; as
+    nulls they would all meet in one task.
+    """
+    spread = (F.pmod(F.xxhash64(*row_key), F.lit(1_000_000)) + 1000).cast("double")
+    return F.when(F.col(lat).isNotNull() & F.col(lng).isNotNull(), F.col(lat)).otherwise(spread)
 
 
 def count_if(cond: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelframe.functions import expr as X
-from parcelframe.operators.core import pick_per_key
+from parcelframe.operators.core import latitude_key, pick_per_key
 from parcelframe.sources import responses as R
 
 # Legal-dong part used when neither geocoding nor reverse geocoding gives one.
@@ -109,7 +109,7 @@ def resolve_legal_dong(addresses: DataFrame, geo: DataFrame, key: str = "address
               .withColumn("q_lat", F.when(F.col("_code").isNull(), own_lat))
               .withColumn("q_lng", F.when(F.col("_code").isNull(), own_lng)))
     rev = reverse_answers(geo).select("q_lng", "q_lat", F.col("umd_cd").alias("v_umd"))
-    out = out.join(rev, ["q_lng", "q_lat"], "left")
+    out = out.withColumn("q_lat", latitude_key([key], "q_lat", "q_lng")).join(rev, ["q_lng", "q_lat"], "left")
     source = (F.when(F.col("_code").isNotNull() & lot_hit, F.lit(LOT))
                .when(F.col("_code").isNotNull(), F.lit(ROAD))
                .when(F.col("v_umd").isNotNull(), F.lit(REVERSE))

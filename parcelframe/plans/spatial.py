@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from parcelframe.functions import expr as X
 from parcelframe.operators import cache, encode, outliers, spatial
+from parcelframe.operators.core import latitude_key
 from parcelframe.plans.deals import base_rows
 from parcelframe.plans.enrich import merged_register_rows
 from parcelframe.sources.tables import Tables
@@ -100,7 +101,9 @@ def knn_rows(spark: SparkSession, data_dir: str, rows: DataFrame | None = None)
     with_xy = rows.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
     surf = spatial.knn_surface(spark, with_xy.withColumnRenamed(PRICE, "target"), k=15)
     mean_all = rows.agg(F.avg(PRICE).alias("m")).first()["m"]
-    out = rows.join(surf, ["lat", "lng", "fold"], "left")
+    out = (rows.withColumn("lat_key", latitude_key(KEY))
+               .join(surf.withColumnRenamed("lat", "lat_key"), ["lat_key", "lng", "fold"], "left")
+               .select("lat", "lng", "fold", *[c for c in rows.columns if c not in ("lat", "lng", "fold")], "knn_value"))
     value = F.when(F.col("lat").isNotNull() & F.col("lng").isNotNull(), F.col("knn_value"))
     return out.withColumn("spatial_knn_price",
                           X.round_even(F.coalesce(value, F.lit(mean_all).cast("double")), 2)).drop("knn_value")
