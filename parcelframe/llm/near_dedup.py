@@ -142,19 +142,18 @@ def linked_in_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int
     return links
 
 
-def confirmed_links(spark: SparkSession, texts: DataFrame, groups: DataFrame, words: int, percent: int,
-                    block: int = BLOCK) -> DataFrame:
-    """Links between the members of candidate groups, confirmed on their full shingle sets.
+def block_pairs(spark: SparkSession, texts: DataFrame, groups: DataFrame, words: int, block: int = BLOCK) -> DataFrame:
+    """The shingle sets of candidate groups, dealt into pieces to compare and these into tasks.
 
-    Groups of up to ``block`` documents are compared in one piece. A larger one is dealt into blocks
-    of about that size, and every two blocks are compared on their own, so each task holds two blocks
-    at most and returns no more links than documents.
+    Groups of up to ``block`` documents are one piece. A larger one is dealt into blocks of about
+    that size, and every two blocks are a piece, so its members are repeated once per block. The
+    number of tasks follows from the repeated rows: each holds about two blocks.
     """
     groups = groups.union(groups.select("component_id", "component_id").distinct())
     sized = groups.groupBy("component_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
     members = stored(spark, groups.join(sized, "component_id")
                      .select("doc_id", "component_id", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("own"), "blocks"), "members")
-    tasks = max(1, members.count() // (2 * block))
+    tasks = max(1, (members.agg(F.sum(F.col("blocks").cast("long"))).first()[0] or 0) // (2 * block))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,11 +166,18 @@ def confirmed_links(spark: SparkSession, texts: DataFrame, groups: DataFrame, wo
         with_sets, "doc_id long, component_id long, own int, blocks int, shingles binary")
     # The pair of blocks (i, j) gets the members of both.
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    paired = (sets.select("*", other.alias("other"))
-              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-              .withColumn("task", F.pmod(F.xxhash64("component_id", "low", "high"), F.lit(tasks)))
-              .select("task", "component_id", "low", "high", "doc_id", "shingles"))
+    return (sets.select("*", other.alias("other"))
+            .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+            .withColumn("task", F.pmod(F.xxhash64("component_id", "low", "high"), F.lit(tasks)))
+            .select("task", "component_id", "low", "high", "doc_id", "shingles"))
 
+
+def confirmed_links(spark: SparkSession, texts: DataFrame, groups: DataFrame, words: int, percent: int,
+                    block: int = BLOCK) -> DataFrame:
+    """Links between the members of candidate groups, confirmed on their full shingle sets.
+
+    Every piece of :func:`block_pairs` is compared on its own and returns no more links than documents.
+    """
     def confirm(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, part in rows.groupby(["component_id", "low", "high"], sort=False):
@@ -180,7 +186,7 @@ def confirmed_links(spark: SparkSession, texts: DataFrame, groups: DataFrame, wo
             found += [(ids[i], ids[j]) for i, j in linked_in_block(sets, percent)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return paired.groupBy("task").applyInPandas(confirm, "a long, b long")
+    return block_pairs(spark, texts, groups, words, block).groupBy("task").applyInPandas(confirm, "a long, b long")
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

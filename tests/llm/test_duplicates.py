@@ -56,6 +56,15 @@ def test_block_links_follow_chains():
     assert len(links) == 3 and {i for pair in links for i in pair} == {0, 1, 2, 3}
 
 
+def test_large_candidate_group_is_spread_over_tasks(spark, documents):
+    """One group of 1,000 texts in 50 blocks of 20: a task holds a few pairs of blocks, not the group many times."""
+    texts = documents({i: f"made up text {i}" for i in range(1000)})
+    groups = spark.range(1, 1000).selectExpr("id as doc_id", "0L as component_id")
+    pairs = near_dedup.block_pairs(spark, texts, groups, words=3, block=20).drop("shingles").cache()
+    assert pairs.select("low", "high").distinct().count() == 50 * 51 // 2
+    assert pairs.groupBy("task").count().agg(F.max("count")).first()[0] <= 10 * 2 * 20
+
+
 def test_repeats_match_brute_force(spark, documents):
     rng = random.Random(3)
     passage = " ".join(sentence(rng, 12))
