@@ -22,6 +22,7 @@ from parcelframe.llm.hashing import prefix_hash, range_hash
 
 GRAM_SHARE = 0.36  # of the length of a repeat, which the trigger of a phrase covers
 TASK_PHRASES = 20_000
+MANY_FORMS = 2_000  # phrases with one trigger, beyond which they are not compared in one task
 _PLACE = np.uint64((1 << 31) - 1)
 
 
@@ -71,6 +72,36 @@ def repeated_windows(contents: list[bytes], counts: np.ndarray, length: int) ->
     return runs
 
 
+def windows_of_common_triggers(spark: SparkSession, texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """:func:`repeated_windows` for triggers with any number of phrases: ``trigger, phrase, from, to``.
+
+    The strings are counted by their hashes, which adds up before the shuffle, so no task gathers the
+    phrases of a trigger.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                rows = batch.slice(at, 200)
+                out = []
+                for text, phrases in zip(rows["text"].to_pylist(), rows["phrases"].to_pylist()):
+                    prefix = prefix_hash(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8))
+                    for p in phrases:
+                        start = np.arange(p["first"], p["last"] + 1)
+                        out.append((p["trigger"], p["phrase"], p["n"], range_hash(prefix, start, start + length).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())))],
+                                                 names=["trigger", "phrase", "n", "hashes"])
+
+    hashed = stored(spark, texts.join(broadcast_if_small(wanted), "doc_id")
+                    .mapInArrow(read, "trigger long, phrase long, n long, hashes array<long>"), "window-hashes")
+    again = stored(spark, hashed.select("trigger", "n", F.explode("hashes").alias("hash")).groupBy("trigger", "hash")
+                   .agg(F.sum("n").alias("n")).where("n > 1").select("trigger", "hash"), "repeated-windows")
+    places = (hashed.select("trigger", "phrase", F.posexplode("hashes").alias("at", "hash"))
+              .join(broadcast_if_small(again), ["trigger", "hash"])
+              .groupBy("trigger", "phrase").agg(F.sort_array(F.collect_list("at")).alias("at")))
+    edge = lambda step: F.filter("at", lambda at, i: F.coalesce(F.get("at", i + step) != at + step, F.lit(True)))
+    return places.select("trigger", "phrase", edge(-1).alias("from"), edge(1).alias("to"))
+
+
 def repeated_spans(spark: SparkSession, docs: DataFrame, length: int) -> DataFrame:
     """Places of repeated strings: per document the ``first`` and ``last`` starts of their runs."""
     texts = doc_texts(docs)
@@ -93,10 +124,14 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int) -> DataFra
 
     dictionary = stored(spark, again.groupBy("trigger", "phrase").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("place")), "dictionary")
-    unlike = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("forms")).where("forms > 1").select("trigger")
-    compared = stored(spark, dictionary.join(unlike, "trigger").select("place.*", "trigger", "phrase", "n"), "compared-phrases")
-    tasks = max(1, compared.count() // TASK_PHRASES)
-    wanted = stored(spark, compared.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "trigger", "phrase", "n")).alias("phrases")), "wanted-phrases")
+    unlike = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("forms")).where("forms > 1")
+    compared = stored(spark, dictionary.join(unlike, "trigger").select("place.*", "trigger", "phrase", "n", "forms"), "compared-phrases")
+    few, many = compared.where(F.col("forms") <= MANY_FORMS), compared.where(F.col("forms") > MANY_FORMS)
+    tasks = max(1, few.count() // TASK_PHRASES)
+
+    def by_document(phrases: DataFrame) -> DataFrame:
+        return stored(spark, phrases.groupBy("doc_id").agg(
+            F.collect_list(F.struct("first", "last", "trigger", "phrase", "n")).alias("phrases")), "wanted-phrases")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,8 +148,10 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int) -> DataFra
         runs = repeated_windows(rows["content"].tolist(), rows["n"].to_numpy(), length)
         return pd.DataFrame({"trigger": rows["trigger"], "phrase": rows["phrase"], "from": [a for a, _ in runs], "to": [b for _, b in runs]})
 
-    runs = (texts.join(broadcast_if_small(wanted), "doc_id").mapInArrow(read, "trigger long, phrase long, n long, content binary")
+    runs = (texts.join(broadcast_if_small(by_document(few)), "doc_id").mapInArrow(read, "trigger long, phrase long, n long, content binary")
             .groupBy(F.pmod(F.xxhash64("trigger"), F.lit(tasks))).applyInPandas(compare, "trigger long, phrase long, from array<int>, to array<int>"))
+    if not many.isEmpty():
+        runs = runs.union(windows_of_common_triggers(spark, texts, by_document(many), length))
     parts = runs.select("trigger", "phrase", F.arrays_zip("from", "to").alias("runs"))
     whole = dictionary.join(unlike, "trigger", "left_anti").select(
         "trigger", "phrase", F.array(F.struct(F.lit(0).alias("from"), F.lit(-1).alias("to"))).alias("runs"))

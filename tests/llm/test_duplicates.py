@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from parcelframe.llm import decontaminate, exact_dedup, near_dedup, repeats
@@ -65,7 +66,9 @@ def test_large_candidate_group_is_spread_over_tasks(spark, documents):
     assert pairs.groupBy("task").count().agg(F.max("count")).first()[0] <= 10 * 2 * 20
 
 
-def test_repeats_match_brute_force(spark, documents):
+@pytest.mark.parametrize("many_forms", [2000, 1])
+def test_repeats_match_brute_force(spark, documents, monkeypatch, many_forms):
+    monkeypatch.setattr(repeats, "MANY_FORMS", many_forms)
     rng = random.Random(3)
     passage = " ".join(sentence(rng, 12))
     texts = {1: "é" * 90, 2: None, 3: "", 4: passage, 5: "Start " + passage + " end", 6: passage[:19], 7: "ab" * 40,
@@ -85,6 +88,24 @@ def test_repeats_match_brute_force(spark, documents):
         assert (row.n_removed, row.n_spans) == (sum(lost), sum(g and not p for g, p in zip(lost, [False, *lost])))
 
 
+def test_common_passage_is_not_compared_in_one_task(spark, documents, monkeypatch):
+    """300 made-up texts around one passage: the phrases at its edges differ in every text."""
+    rng, compare = random.Random(4), repeats.repeated_windows
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    passage = letters(60)
+
+    def bounded(contents, counts, length):
+        assert len(contents) <= 200, "too many phrases in one task"
+        return compare(contents, counts, length)
+
+    monkeypatch.setattr(repeats, "repeated_windows", bounded)
+    monkeypatch.setattr(repeats, "TASK_PHRASES", 50)
+    monkeypatch.setattr(repeats, "MANY_FORMS", 20, raising=False)
+    texts = {i: letters(40) + passage + letters(40) for i in range(300)}
+    found = repeats.remove_repeats(spark, documents(texts), 30).collect()
+    assert len(found) == 300 and all(passage.encode() not in bytes(r.kept) and r.n_removed >= 60 for r in found)
+
+
 def test_benchmark_passages_with_replaced_words(spark, documents):
     rng = random.Random(9)
     item, other = sentence(rng, 30), sentence(rng, 20)
