@@ -7,7 +7,10 @@ the document are compared word by word.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +35,29 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def seeds(tokens: Column, step: int) -> Column:
+def short_masks(length: int, differing: int) -> list[tuple[int, tuple[int, ...]]]:
+    """(first word, mask) of the seeds that find an item of ``length`` words if ``differing`` are replaced.
+
+    The item is cut into pieces of two words. Of two pieces more than words may differ, at least two
+    are free of differences, and there is a seed for every choice of them. Each must be looked up at
+    every word of the document. Without differences, all words make one seed.
+    """
+    if not differing:
+        return [(0, tuple(range(length)))]
+    size = 2 if length > 2 * differing else 1
+    pieces = [range(i, min(i + size, length)) for i in range(0, length, size)][:differing + 2]
+    chosen = [[k for piece in some for k in piece] for some in combinations(pieces, len(pieces) - differing)]
+    return [(places[0], tuple(k - places[0] for k in places)) for places in chosen]
+
+
+def seeds(tokens: Column, step: int, masks: Iterable[tuple[int, ...]] = MASKS) -> Column:
     """(position, seed) for every ``step``-th word and every mask that fits in behind it."""
-    def at(hashes: Column, mask: tuple[int, ...], number: int) -> Column:
+    def at(hashes: Column, mask: tuple[int, ...]) -> Column:
         starts = F.when(F.size(hashes) > mask[-1], F.sequence(F.lit(0), F.size(hashes) - mask[-1] - 1, F.lit(step)))
         return F.transform(F.coalesce(starts, F.array().cast("array<int>")),
-                           lambda i: F.struct(i.alias("at"), F.xxhash64(F.lit(number), *[F.get(hashes, i + k) for k in mask]).alias("seed")))
+                           lambda i: F.struct(i.alias("at"), F.xxhash64(F.lit(sum(1 << k for k in mask)), *[F.get(hashes, i + k) for k in mask]).alias("seed")))
     return once(F.transform(tokens, lambda w: F.hash(w)),
-                lambda hashes: F.concat(*[at(hashes, mask, number) for number, mask in enumerate(MASKS)]))
+                lambda hashes: F.concat(*[at(hashes, mask) for mask in masks]))
 
 
 def overlapping_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
@@ -52,16 +70,26 @@ def overlapping_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame
     equal_words, doc_start``: the best alignment of the pair, with the word of the document at which
     the item begins there (negative where the document holds only a later part).
 
-    Null or empty texts share nothing, nor do items of fewer than eight words, which the masks do not
-    fit and which occur by chance. Items with equal ids are searched for one by one and reported as
+    Null or empty texts share nothing. Items of a few words are found wherever these stand, also by
+    chance. Items with equal ids are searched for one by one and reported as
     one. Other columns of both tables are ignored.
     """
     items = stored(spark, benchmark.select(F.col("item_id"), words(F.col("text")).alias("item_words")).where(F.size("item_words") > 0)
                    .dropDuplicates(["item_id", "item_words"]).withColumn("item_key", F.xxhash64("item_id", "item_words")), "items")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words(F.col("text")).alias("doc_words"))
-    item_seeds = stored(spark, items.select("item_key", F.explode(seeds(F.col("item_words"), 1)).alias("s"))
+    lengths = [row[0] for row in items.select(F.least(F.size("item_words"), F.lit(WINDOW))).distinct().collect()]
+    short = {n: short_masks(n, n - math.ceil(n * similarity)) for n in sorted(lengths) if n < WINDOW}
+    kinds = [items.where(F.size("item_words") >= WINDOW).select("item_key", F.explode(seeds(F.col("item_words"), 1)).alias("s"))]
+    for n, masks in short.items():
+        for first, mask in masks:
+            kinds.append(items.where(F.size("item_words") == n)
+                         .select("item_key", F.explode(seeds(F.col("item_words"), 1, [mask])).alias("s")).where(F.col("s.at") == first))
+    item_seeds = stored(spark, reduce(DataFrame.union, kinds)
                         .select("item_key", F.col("s.at").alias("item_at"), F.col("s.seed").alias("seed")).distinct(), "item-seeds")
-    doc_seeds = (texts.select("doc_id", F.explode(seeds(F.col("doc_words"), STEP)).alias("s"))
+    everywhere = sorted({mask for masks in short.values() for _, mask in masks})
+    looked_up = ([seeds(F.col("doc_words"), STEP)] if WINDOW in lengths or not short else []) + (
+        [seeds(F.col("doc_words"), 1, everywhere)] if short else [])
+    doc_seeds = (texts.select("doc_id", F.explode(F.concat(*looked_up)).alias("s"))
                  .select("doc_id", F.col("s.at").alias("doc_at"), F.col("s.seed").alias("seed")))
     hits = (doc_seeds.join(broadcast_if_small(item_seeds), "seed")
             .select("doc_id", "item_key", (F.col("doc_at") - F.col("item_at")).alias("doc_start")).distinct())

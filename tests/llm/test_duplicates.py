@@ -1,6 +1,8 @@
 """Exact, near and partial duplicates against brute force on small made-up texts."""
 
+import math
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -116,3 +118,20 @@ def test_benchmark_passages_with_replaced_words(spark, documents):
     found = decontaminate.overlapping_items(spark, docs, items).collect()
     assert {(r.doc_id, r.item_id, r.equal_words, r.doc_start) for r in found} == {(1, 7, 27, 7), (4, 7, 13, 1)}
     assert sorted(r.doc_id for r in decontaminate.drop_contaminated(spark, docs, items).collect()) == [2, 3, 5]
+
+
+def test_short_benchmark_items_at_any_word(spark, documents):
+    """Made-up items of 1 to 12 words, with every allowed choice of replaced words, at even and odd words."""
+    rng, texts, expected = random.Random(2), {}, set()
+    items = {n: [f"item{n}x{k}" for k in range(n)] for n in range(1, 13)}
+    for n, item in items.items():
+        for changed in range(n - math.ceil(n * 0.8) + 2):
+            for places in combinations(range(n), changed):
+                for before in (4, 5):
+                    copy = ["other" if k in places else w for k, w in enumerate(item)]
+                    if n - changed >= n * 0.8:
+                        expected.add((len(texts), n, n - changed, before))
+                    texts[len(texts)] = " ".join(sentence(rng, before) + copy + sentence(rng, 3))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = decontaminate.overlapping_items(spark, documents(texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.equal_words, r.doc_start) for r in found} == expected
