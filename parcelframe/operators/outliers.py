@@ -2,14 +2,52 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelframe.session import materialise
+
+FEW_VALUES = 1_000_000  # values that one task may sort
+
+
+def value_at(values: DataFrame, size: int, rank: int) -> float:
+    """The value of the column ``v`` with ``rank`` smaller or equal ones before it, of ``size`` in all.
+
+    Two approximate quantiles close in on the rank, and the rows below, at and between them are
+    counted. The search goes on in the part that holds the rank, so the result is exact and no task
+    gathers more than :data:`FEW_VALUES` values.
+    """
+    v = F.col("v")
+    while size > FEW_VALUES:
+        near = [min(1.0, max(0.0, rank / size + d)) for d in (-3e-4, 3e-4)]
+        a, b = values.agg(F.percentile_approx("v", near, 10000)).first()[0]
+        parts = [v < a, v == a, (v > a) & (v < b), (v == b) & (v > a), v > b]
+        counts = values.agg(*[F.count_if(part) for part in parts]).first()
+        for part, count, value in zip(parts, counts, (None, a, None, b, None)):
+            if rank < count:
+                break
+            rank -= count
+        if value is not None:
+            return value
+        values, size = values.where(part), count
+    return values.agg(F.sort_array(F.collect_list("v"))[rank]).first()[0]
+
 
 def exact_bounds(df: DataFrame, column: str, lo_q: float, hi_q: float) -> tuple:
     """Exact quantiles (linear interpolation at q*(n-1)) of the non-null values."""
-    row = df.agg(F.percentile(column, lo_q).alias("lo"), F.percentile(column, hi_q).alias("hi")).first()
-    return row["lo"], row["hi"]
+    values = materialise(df.sparkSession, df.select(F.col(column).cast("double").alias("v")).where("v IS NOT NULL"))
+    size = values.count()
+    if size <= FEW_VALUES:
+        row = values.agg(F.percentile("v", lo_q).alias("lo"), F.percentile("v", hi_q).alias("hi")).first()
+        return row["lo"], row["hi"]
+    bounds = []
+    for place in (lo_q * (size - 1), hi_q * (size - 1)):
+        below, above = math.floor(place), math.ceil(place)
+        low = value_at(values, size, below)
+        bounds.append(low if above == below else (above - place) * low + (place - below) * value_at(values, size, above))
+    return tuple(bounds)
 
 
 def approx_bounds(df: DataFrame, column: str, lo_q: float, hi_q: float, accuracy: int = 10000) -> tuple:
