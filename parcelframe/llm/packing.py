@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelframe.llm.corpus import doc_texts, text_groups
-from parcelframe.llm.tokens import encoder
+from parcelframe.llm.tokens import encoder, text_bytes, text_slices
 
 PIECES = "doc_id long, start long, length int, doc_tokens long, ids binary"
 GROUP_BYTES = 4 << 20
@@ -62,19 +62,19 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFr
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = encoder(tokenizer_path)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                out: list[list] = [[], [], [], [], [], []]
-                for doc, group, ids in zip(rows["doc_id"].to_pylist(), rows["pack_group"].to_pylist(),
-                                           texts.encode(rows["text"].to_pylist())):
-                    data = ids.astype("<u4", copy=False).tobytes()
-                    for start in range(0, len(ids), capacity):
-                        piece = data[4 * start:4 * (start + capacity)]
-                        for column, value in zip(out, (group, doc, start, len(piece) // 4, len(ids), piece)):
-                            column.append(value)
-                types = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out, types)],
-                                                 names=["pack_group", "doc_id", "start", "length", "doc_tokens", "ids"])
+            for rows in text_slices(batch):
+                ids, bounds = texts.ids(*text_bytes(rows["text"]))
+                tokens = np.diff(bounds)
+                pieces = -(-tokens // capacity)
+                doc = np.repeat(np.arange(rows.num_rows), pieces)
+                start = capacity * (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+                cuts = np.append(bounds[doc] + start, bounds[-1])
+                data = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer((4 * cuts).astype(np.int32)),
+                                                                     pa.py_buffer(ids.astype("<u4", copy=False))])
+                yield pa.RecordBatch.from_arrays(
+                    [rows["pack_group"].take(pa.array(doc)), rows["doc_id"].take(pa.array(doc)), pa.array(start),
+                     pa.array(np.diff(cuts), pa.int32()), pa.array(tokens[doc]), data],
+                    names=["pack_group", "doc_id", "start", "length", "doc_tokens", "ids"])
 
     return docs.mapInArrow(cut, f"pack_group int, {PIECES}")
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelframe.llm import (decontaminate, exact_dedup, language_model, near_dedup, packing, quality, repeats,
-                             token_count, token_store, toxicity)
+from parcelframe.llm import (align, decontaminate, exact_dedup, language_model, near_dedup, packing, quality, repeats,
+                             token_count, token_store, toxicity, warc)
 from parcelframe.llm.corpus import remainder, tokenizer_file
 from parcelframe.llm.tokens import VOCABULARY_FILE
 from parcelframe.session import run_dir
@@ -74,3 +74,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = language_model.score_texts(spark, load(spark, data_dir, "documents"), ~held_out)
     return scores.withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as a web archive and read back what each of its records holds; one row per page."""
+    path = f"{run_dir(spark, 'warc')}/pages"
+    warc.write_warc(warc.with_revisits(spark, load(spark, data_dir, "pages")), path)
+    return warc.archived_pages(warc.read_warc(spark, path))
+
+
+def tokenizer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tokens of two tokenizers end together in every document, and how usual these links are."""
+    return align.link_report(spark, load(spark, data_dir, "documents"), tokenizer_file(VOCABULARY_FILE),
+                             tokenizer_file(align.PIECES_FILE))

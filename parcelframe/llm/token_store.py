@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelframe.llm.corpus import doc_texts
-from parcelframe.llm.tokens import encoder
+from parcelframe.llm.tokens import encoder, text_bytes, text_slices
 
 SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 _ARROW = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("part_start", pa.int64()),
                     ("n_tokens", pa.int64()), ("ids", pa.list_(pa.int32()))])
-_ROWS = 500
 
 
 def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, stripe_mb: int = 64) -> None:
@@ -33,17 +32,13 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, stripe_mb
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, done = encoder(tokenizer_path), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, _ROWS):
-                rows = batch.slice(at, _ROWS)
-                ids = texts.encode(rows["text"].to_pylist())
-                lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-                ends = np.cumsum(lengths)
-                lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32),
-                                                 pa.array(np.concatenate(ids).view(np.int32)))
+            for rows in text_slices(batch):
+                ids, bounds = texts.ids(*text_bytes(rows["text"]))
+                lists = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids.view(np.int32)))
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], rows["part"], pa.array(done + ends - lengths), pa.array(lengths), lists],
+                    [rows["doc_id"], rows["part"], pa.array(done + bounds[:-1]), pa.array(np.diff(bounds)), lists],
                     schema=_ARROW)
-                done += int(ends[-1])
+                done += int(bounds[-1])
 
     ordered = doc_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     (ordered.withColumn("part", F.spark_partition_id()).mapInArrow(encode, SCHEMA)
