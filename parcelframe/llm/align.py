@@ -15,6 +15,9 @@ from parcelframe.llm.tokens import PieceEncoder, TextEncoder, text_bytes, text_s
 
 PIECES_FILE = "piece_bpe_32k.model"
 LANE_BYTES = 2048
+BATCH_BYTES = 1 << 20
+# Two encoders share a worker's memory, so each keeps fewer words.
+MAX_WORDS, TABLE_BITS = 500_000, 19
 ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_cuts array<int>, b_cuts array<int>"
 DIGESTS = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, pairs array<long>, times array<int>"
 
@@ -53,7 +56,7 @@ def piece_encoder(path: str) -> tuple[PieceEncoder, TokenBytes]:
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     entries = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in enumerate(pieces)]
     opens = np.array([p.startswith("\u2581") for p in pieces])
-    return (PieceEncoder(lambda texts: model.encode([t[1:] for t in texts], num_threads=1), opens, breaks=b" "),
+    return (PieceEncoder(lambda texts: model.encode([t[1:] for t in texts], num_threads=1), opens, MAX_WORDS, TABLE_BITS, breaks=b" "),
             TokenBytes(entries))
 
 
@@ -84,7 +87,7 @@ class Aligner:
     """Encodes texts with both tokenizers and cuts the tokens into groups, in batches."""
 
     def __init__(self, a_path: str, b_path: str):
-        self.a = TextEncoder(a_path, control_as_text=True)
+        self.a = TextEncoder(a_path, MAX_WORDS, TABLE_BITS, control_as_text=True)
         self.a_bytes = byte_level_entries(self.a)
         self.b, self.b_bytes = piece_encoder(b_path)
         ids = [[str(i) for i in range(len(v.length))] for v in (self.a_bytes, self.b_bytes)]
@@ -154,7 +157,7 @@ def _mapped(docs: DataFrame, a_path: str, b_path: str, digest: bool) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = _aligners.get((a_path, b_path)) or _aligners.setdefault((a_path, b_path), Aligner(a_path, b_path))
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, BATCH_BYTES):
                 rows = both.align(part)
                 yield both.digest(rows) if digest else rows
 

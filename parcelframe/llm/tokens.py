@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -58,7 +59,7 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self.known = np.zeros(int(self.mask) + 1, dtype=np.uint64)
-        self.number = np.zeros(int(self.mask) + 1, dtype=np.int64)
+        self.number = np.zeros(int(self.mask) + 1, dtype=np.int32)
         # Piece 0 is the end of a text.
         self.flat, self.used = np.full(1 << 20, END_ID, dtype=np.uint32), 1
         self.starts, self.pieces = np.array([0, 1] + [0] * (1 << 16), dtype=np.int64), 1
@@ -111,7 +112,7 @@ class PieceEncoder:
         hashes = range_hash(prefix_hash(data), start, end) | np.uint64(1)
         slot = (hashes & self.mask ^ hashes >> np.uint64(40) & self.mask).astype(np.int64)
         short = end - start <= LONGEST_KNOWN
-        number = self.number[slot]
+        number = self.number[slot].astype(np.int64)
         missing = np.flatnonzero((self.known[slot] != hashes) | ~short)
         if len(missing):
             key = hashes[missing]
@@ -145,7 +146,10 @@ class TextEncoder(PieceEncoder):
     ``control_as_text`` is set.
     """
 
-    def __init__(self, path: str, max_words: int = 2_000_000, control_as_text: bool = False):
+    def __init__(self, path: str, max_words: int = 2_000_000, table_bits: int = 21,
+                 control_as_text: bool = False):
+        # A task has one core; threads of its own would only hold more memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -154,7 +158,7 @@ class TextEncoder(PieceEncoder):
         # The vocabulary writes a space as \u0120 and a line break as \u010a.
         opens[[i for piece, i in self.tokenizer.get_vocab().items() if piece[0] in "\u0120\u010a"]] = True
         super().__init__(lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
-                         opens, max_words)
+                         opens, max_words, table_bits)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text followed by :data:`END_ID`, as unsigned 32-bit integers."""
