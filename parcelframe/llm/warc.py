@@ -134,14 +134,15 @@ def _misfits(spark: SparkSession, candidates: DataFrame) -> DataFrame:
     targets = placed.where("at >= 0").select("file", F.col("at").alias("end"), "stop", F.lit(True).alias("found"))
     finish = placed.where("last").select("file", F.col("next").alias("end"), F.lit(True).alias("finished"))
     links = stored(spark, links.join(targets, ["file", "end"], "left").join(finish, ["file", "end"], "left"), "links")
-    if links.isEmpty():
+    if placed.where("odd AND (at >= 0 OR size > 0)").isEmpty():
         return placed.where("at < 0").select("row", F.lit(None).cast("long").alias("owner"))
     start = placed.where("at = 0 AND stop IS NOT NULL").select("file", F.col("stop").alias("at"))
     jumps = links.where("found").select("file", "at", F.col("stop").alias("to"))
     true = (_reached(spark, jumps, start).join(links, ["file", "at"])
             .select("file", "at", F.when(F.col("found") | F.col("finished"), F.col("end")).alias("until")))
-    record = F.when(F.col("true"), F.struct("at", F.coalesce("until", F.lit((1 << 63) - 1)).alias("until"),
-                                           F.col("until").isNotNull().alias("whole")))
+    damaged = F.struct("at", F.lit((1 << 63) - 1).alias("until"), F.lit(False).alias("whole"))
+    record = (F.when(F.col("true") & F.col("until").isNotNull(), F.struct("at", "until", F.lit(True).alias("whole")))
+              .when(F.col("true") | ((F.col("at") < 0) & (F.col("size") > 0)), damaged))
     owned = (placed.join(true.withColumn("true", F.lit(True)), ["file", "at"], "left")
              .withColumn("record", F.last(record, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))))
     inside = (F.col("at") < 0) | (F.col("at") < F.col("record.until"))
