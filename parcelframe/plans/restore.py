@@ -101,14 +101,14 @@ def unit_floor(c="floor") -> Column:
     return F.coalesce(n.cast("int").cast("string"), F.trim(F.replace(X.col_of(c), F.lit(".0"), F.lit(""))))
 
 
-def restore_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every training deal with its restored register facts (nulls where not restorable).
+def restore_rows(spark: SparkSession, data_dir: str, training: DataFrame | None = None) -> DataFrame:
+    """Every training deal (or those given) with its restored register facts (nulls where not restorable).
 
     Common area: strata deals with a floor and an area get the matched unit's common area on
     the geocoded legal dong (0.0 when no unit matches); other restored deals get 0.0.
     """
     t = Tables(spark, data_dir)
-    training = training_rows(spark, data_dir)
+    training = training_rows(spark, data_dir) if training is None else training
     facts = restored_addresses(deal_addresses(training), t.geo_responses, t.register_titles)
     deals = training.withColumn("address_key", cache.address_key())
     rows = deals.join(facts.drop("sggNm", "umdNm", "jibun", "bun", "ji"), ["sggCd", "address_key"], "left")
