@@ -26,7 +26,7 @@ def col_of(c) -> Column:
 
 
 WHITE_SPACE = " \t\n\x0b\f\r\u00a0\u3000"
-NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER = rf"^[{WHITE_SPACE}]*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)[{WHITE_SPACE}]*\z"
 
 
 def trimmed(c) -> Column:
@@ -43,15 +43,16 @@ def finite_or_null(c) -> Column:
 def number(c) -> Column:
     """Text trimmed of surrounding white space, as a double; null when it is not a finite decimal number.
 
-    The pattern keeps out texts such as ``5d`` and ``3F``, which a cast would read as numbers.
+    The pattern keeps out texts such as ``5d`` and ``3F``, which a cast would read as numbers. One search
+    trims and checks the text.
     """
-    text = trimmed(c)
-    return finite_or_null(F.when(text.rlike(NUMBER), text).try_cast("double"))
+    value = F.regexp_extract(col_of(c), NUMBER, 1).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def money(c) -> Column:
     """Comma-formatted money text (units of 10,000 KRW) as a double; null when unparsable."""
-    return number(F.regexp_replace(col_of(c), ",", ""))
+    return number(F.replace(col_of(c), F.lit(","), F.lit("")))
 
 
 def integer(c) -> Column:

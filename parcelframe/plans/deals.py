@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from parcelframe.functions import expr as X
 from parcelframe.operators import clean, landindex
 from parcelframe.operators.core import count_if
-from parcelframe.session import run_dir
+from parcelframe.operators.quantiles import group_quantiles
+from parcelframe.session import materialise, run_dir
 from parcelframe.sources import csvfiles
 from parcelframe.sources.tables import Tables
 
@@ -191,16 +192,18 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and 5% / 95% quantiles of numeric columns; top value and share of categoricals.
 
-    Two passes over the base rows: one global aggregate for the numeric columns, and one
-    grouped count over the categorical columns stacked into (column, value) pairs.
+    The base rows are stored once. The numeric columns take a global aggregate and exact quantiles, the
+    categorical columns a grouped count of (column, value) pairs.
     """
-    base = base_rows(spark, data_dir)
     numeric = ["deal_amount", "building_ar", "adjusted_price_per_m2"]
     categorical = ["buildingUse", "landUse", "buyerGbn"]
+    base = materialise(spark, base_rows(spark, data_dir).select(*numeric, *categorical))
+    ends = {f"{c}__{name}": (c, q) for c in numeric for name, q in (("p05", 0.05), ("p95", 0.95))}
+    found = group_quantiles(base, [], ends).first()
     num_aggs = []
     for c in numeric:
         num_aggs += [F.count(c).alias(f"{c}__n"), F.avg(c).alias(f"{c}__mean"),
-                     F.percentile(c, 0.05).alias(f"{c}__p05"), F.percentile(c, 0.95).alias(f"{c}__p95")]
+                     *[F.lit(found and found[f"{c}__{p}"]).cast("double").alias(f"{c}__{p}") for p in ("p05", "p95")]]
     stack = ", ".join(f"'{c}', `{c}__n`, `{c}__mean`, `{c}__p05`, `{c}__p95`" for c in numeric)
     nums = (base.agg(*num_aggs)
                 .selectExpr(f"stack({len(numeric)}, {stack}) as (column_name, n_non_null, mean, p05, p95)")

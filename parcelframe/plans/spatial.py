@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from parcelframe.functions import expr as X
 from parcelframe.operators import cache, encode, outliers, spatial
 from parcelframe.operators.core import latitude_key
+from parcelframe.operators.quantiles import exact_median, group_quantiles
 from parcelframe.plans.deals import base_rows
 from parcelframe.plans.enrich import merged_register_rows
 from parcelframe.sources.tables import Tables
@@ -116,12 +117,10 @@ def knn_price_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_centre_distance(rows: DataFrame) -> DataFrame:
     """Distance (km, radius 6367, 4 dp) from each row to the median point of its district code."""
     xy = rows.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    centres = (xy.filter(F.col("sggCd").isNotNull()).groupBy("sggCd")
-                 .agg(F.median("lat").alias("_clat"), F.median("lng").alias("_clng")))
-    g = xy.agg(F.median("lat").alias("a"), F.median("lng").alias("b")).first()
+    centres = group_quantiles(xy, ["sggCd"], {"_clat": ("lat", 0.5), "_clng": ("lng", 0.5)})
     out = rows.join(centres, "sggCd", "left")
-    clat = F.coalesce(F.col("_clat"), F.lit(g["a"]).cast("double"))
-    clng = F.coalesce(F.col("_clng"), F.lit(g["b"]).cast("double"))
+    clat = F.coalesce(F.col("_clat"), F.lit(exact_median(xy, "lat")).cast("double"))
+    clng = F.coalesce(F.col("_clng"), F.lit(exact_median(xy, "lng")).cast("double"))
     d = X.haversine("lat", "lng", clat, clng, X.EARTH_RADIUS_CENTRE_KM)
     return out.withColumn("dist_to_sgg_center", X.round_even(d, 4)).drop("_clat", "_clng")
 
@@ -133,8 +132,8 @@ def momentum(year="dealYear", month="dealMonth") -> F.Column:
 
 
 def spatiotemporal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = with_centre_distance(knn_rows(spark, data_dir))
-    return rows.withColumn("price_momentum", momentum())
+    rows = with_centre_distance(priced_rows(spark, data_dir))
+    return knn_rows(spark, data_dir, rows).withColumn("price_momentum", momentum())
 
 
 def spatiotemporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +144,7 @@ def spatiotemporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotspots_of(rows: DataFrame) -> DataFrame:
     """Per received district name: rows priced at or above the district's 95th percentile."""
     xy = rows.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull() & F.col("sggNm").isNotNull())
-    p95 = xy.groupBy("sggNm").agg(F.percentile(PRICE, 0.95).alias("_p95"))
+    p95 = group_quantiles(xy, ["sggNm"], {"_p95": (PRICE, 0.95)})
     return (xy.join(p95, "sggNm").filter(F.col(PRICE) >= F.col("_p95"))
               .select("sggNm", *KEY, "lat", "lng", PRICE))
 
@@ -165,7 +164,7 @@ def with_hotspot_distance(spark: SparkSession, rows: DataFrame, hotspots: DataFr
     near = spatial.nearest_in_group(spark, xy, hotspots, "sggNm", X.EARTH_RADIUS_KM)
     d = xy.select(*KEY, "sggNm", "lat", "lng").join(near, ["sggNm", "lat", "lng"], "left") \
           .select(*KEY, F.col("dist").alias("dist_to_closest_hotspot"))
-    med = d.agg(F.median("dist_to_closest_hotspot").alias("m")).first()["m"]
+    med = exact_median(d, "dist_to_closest_hotspot")
     out = rows.join(d, KEY, "left")
     return out.withColumn("dist_to_closest_hotspot",
                           F.coalesce(F.col("dist_to_closest_hotspot"), F.lit(med).cast("double")))
@@ -180,8 +179,8 @@ def with_oof_encoding(rows: DataFrame) -> DataFrame:
     """Out-of-fold mean log price of the same sub-district (other folds only), on money scale;
     no other-fold rows or a null sub-district fall back to the global median log price."""
     y = F.log1p(F.col(PRICE))
-    g = rows.agg(F.median(y).alias("m")).first()["m"]
-    out = encode.out_of_fold_mean(rows.withColumn("_y", y), "umdNm", "_y", "fold", "_m", g)
+    rows = rows.withColumn("_y", y)
+    out = encode.out_of_fold_mean(rows, "umdNm", "_y", "fold", "_m", exact_median(rows, "_y"))
     return out.withColumn("umd_encoded_oof", F.expm1("_m")).drop("_y", "_m")
 
 
