@@ -82,3 +82,32 @@ def out_of_fold_mean(df: DataFrame, key: str, value, fold: str, out: str, fallba
     res = dimension_join(df, parts, [key, fold], "left")
     mean = F.when(F.col("_oc") > 0, F.col("_os") / F.col("_oc"))
     return res.withColumn(out, F.coalesce(mean, F.lit(fallback).cast("double"))).drop("_os", "_oc")
+
+
+ALL_FOLDS = -1
+
+
+def text_value_means(df: DataFrame, columns: list[str], value: str, fold: str) -> DataFrame:
+    """Mean of ``value`` per text value and fold, over the rows of the *other* folds: ``name, text, fold, mean``.
+
+    The rows for :data:`ALL_FOLDS` hold the mean over all folds, for rows that took no part. All columns are
+    summed up in one pass. A null text counts as 'Unknown'; rows without ``value`` are left out.
+    """
+    texts = F.array(*[F.struct(F.lit(c).alias("name"), F.coalesce(c, F.lit("Unknown")).alias("text")) for c in columns])
+    parts = (df.where(F.col(value).isNotNull()).select(F.explode(texts).alias("_t"), F.col(fold).alias("fold"), F.col(value).alias("_v"))
+             .groupBy("_t.name", "_t.text", "fold").agg(F.sum("_v").alias("_s"), F.count("_v").alias("_n")))
+    per_text = Window.partitionBy("name", "text")
+    others = parts.select("name", "text", "fold", (F.sum("_s").over(per_text) - F.col("_s")).alias("_s"),
+                          (F.sum("_n").over(per_text) - F.col("_n")).alias("_n"))
+    whole = (parts.groupBy("name", "text").agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
+             .select("name", "text", F.lit(ALL_FOLDS).alias("fold"), "_s", "_n"))
+    return others.union(whole).where("_n > 0").select("name", "text", "fold", (F.col("_s") / F.col("_n")).alias("mean"))
+
+
+def with_text_means(df: DataFrame, columns: list[str], means: DataFrame, fold: str, fallback: float) -> DataFrame:
+    """Replace text columns by the means of :func:`text_value_means`; a value without one gets ``fallback``."""
+    for c in columns:
+        own = means.where(F.col("name") == c).select(F.col("text").alias("_text"), F.col("fold").alias(fold), F.col("mean").alias("_mean"))
+        df = (dimension_join(df.withColumn("_text", F.coalesce(c, F.lit("Unknown"))), own, ["_text", fold], "left")
+              .withColumn(c, F.coalesce("_mean", F.lit(fallback).cast("double"))).drop("_text", "_mean"))
+    return df

@@ -3,8 +3,9 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from parcelframe.operators import clean, model
+from parcelframe.operators import clean, encode, model
 from parcelframe.operators.core import latitude_key
 
 
@@ -38,3 +39,18 @@ def test_new_deals_keep_the_facts_they_state(spark):
     items = spark.createDataFrame(rows, "buildYear string, plottageAr string, buyerGbn string, slerGbn string")
     got = [tuple(r) for r in clean.with_own_facts(items).select("build_year", "plottage_ar", "is_corporate_deal").collect()]
     assert got == [(1999, 120.5, True), (None, None, False)]
+
+
+def test_text_features_never_see_their_own_price(spark):
+    rows = [(f"f{i}", i, f"place {i % 7}" if i % 11 else None, float(100 + i), i % 5 == 0) for i in range(200)]
+    df = spark.createDataFrame(rows, f"src_file string, item_pos int, umdNm string, {model.PRICE} double, is_test boolean")
+    features = [("umdNm", "encoded")]
+    coded = {r.item_pos: r.umdNm for r in model.encode_training_text(df, features)[0].collect()}
+    folds = {r.item_pos: r.fold for r in encode.with_fold(df).collect()}
+    for _, i, place, _, is_test in rows:
+        others = [math.log1p(p) for _, k, other, p, test in rows
+                  if other == place and not test and (is_test or folds[k] != folds[i])]
+        assert coded[i] == pytest.approx(sum(others) / len(others))
+    changed = df.withColumn(model.PRICE, F.when(F.col("item_pos") == 3, 1e6).otherwise(F.col(model.PRICE)))
+    again = {r.item_pos: r.umdNm for r in model.encode_training_text(changed, features)[0].collect()}
+    assert again[3] == coded[3] and again[5] == coded[5] and any(again[i] != coded[i] for i in coded)
