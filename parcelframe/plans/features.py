@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.functions import expr as X
-from parcelframe.operators import encode, impute, outliers
+from parcelframe.operators import comparables, encode, impute, outliers
 from parcelframe.plans.deals import base_rows, training_rows
 
 PRICE = "adjusted_price_per_m2"
@@ -40,6 +40,18 @@ def iqr_price_trim_report(spark: SparkSession, data_dir: str) -> dict:
     return outliers.trim_report(base, kept, bounds)
 
 
+def comparable_sales(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` earlier sales of the same sub-district and building use that are closest in area to each deal,
+    as evidence for its valuation."""
+    kept, _ = quantile_trimmed_rows(spark, data_dir)
+    year, month, day = (F.col(c).try_cast("int") for c in ("dealYear", "dealMonth", "dealDay"))
+    sales = kept.where(F.col(PRICE).isNotNull()).select(
+        *KEY, "sggCd", "umdNm", "buildingUse", (year * 10_000 + month * 100 + day).alias("day"),
+        F.col("building_ar").alias("size"), F.col(PRICE).alias("price"))
+    found = comparables.nearest_earlier(spark, sales, ["sggCd", "umdNm", "buildingUse"], k)
+    return found.withColumnRenamed("gap", "area_gap")
+
+
 def approx_price_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantile trim whose bounds come from a one-pass sketch, for inputs too large for exact ranks."""
     kept, b = quantile_trimmed_rows(spark, data_dir, approximate=True)
