@@ -9,7 +9,10 @@ an equi-join on the cell id followed by the exact distance predicate.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -108,82 +111,110 @@ def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
     return materialise(spark, df)
 
 
-def knn_surface(spark: SparkSession, pts: DataFrame, k: int = 15, key: list[str] | None = None,
-                target: str = "target", fold: str = "fold", max_levels: int = 40) -> DataFrame:
-    """Exact k nearest neighbours in other folds, Euclidean on (lat, lng) degrees, ties by key.
-
-    Returns one row per distinct (lat, lng, fold) with ``knn_value``: the inverse-distance
-    weighted mean target of the k neighbours, or the plain mean of the zero-distance ones when
-    any neighbour coincides with the point.
-
-    Method (no pair explosion, no unbounded group in one task):
-      * rows at the same coordinate and fold are interchangeable as queries, so neighbours are
-        found once per distinct (lat, lng, fold);
-      * as candidates, only the k smallest keys of each (lat, lng, fold) group can ever be
-        chosen, so each group is cut to k rows by a window limit (computed partially before
-        the shuffle);
-      * candidates come from the 3 x 3 cell block around the query at a grid level; a query
-        is settled when it has k candidates and the k-th distance is below the distance to
-        the block's edge (nothing outside can be closer). Unsettled queries move to the next
-        level, whose cells are twice as wide, until a level covers the whole extent.
+PART_POINTS = 5_000
+ASKED = "lat double, lng double, fold int, knn_value double, radius double, parts array<int>"
+NEAR = "lat double, lng double, fold int, d double, src_file string, item_pos int, target double"
+
+
+def in_parts(spark: SparkSession, points: DataFrame, part_points: int) -> tuple[DataFrame, np.ndarray]:
+    """Points dealt into rectangles of about ``part_points`` each, however crowded a place is: (the points with
+    their ``part``, the corners of each part as rows of number, lat and lng minimum, lat and lng maximum).
+
+    The map is cut into bands of latitude with equally many points, and each band into rectangles. Points at one
+    place stay together. Only the corners come to the driver, some bytes for each part.
     """
-    key = key or ["src_file", "item_pos"]
-    pts = pts.select(*key, "lat", "lng", fold, target)
-    by_key = [F.col(c) for c in key]
-    reps = (pts.withColumn("_r", F.row_number().over(Window.partitionBy("lat", "lng", fold).orderBy(*by_key)))
-               .filter(F.col("_r") <= k).drop("_r"))
-    reps = _materialise(spark, reps)
-    queries = _materialise(spark, pts.select("lat", "lng", fold).distinct())
-    stats = reps.agg(F.count(F.lit(1)).alias("n"), F.min("lat").alias("y0"), F.max("lat").alias("y1"),
-                     F.min("lng").alias("x0"), F.max("lng").alias("x1")).first()
-    if not stats["n"]:
-        return queries.withColumn("knn_value", F.lit(None).cast("double"))
-    extent = max(stats["y1"] - stats["y0"], stats["x1"] - stats["x0"], 1e-9)
-    # Start with cells holding a few coordinate groups each on average.
-    size = max(extent / max(math.sqrt(stats["n"] / 4.0), 1.0), 1e-7)
-    settled = []
-    remaining = queries
-    for level in range(max_levels):
-        last = size >= extent or level == max_levels - 1
-        q = remaining.select(F.col("lat").alias("q_lat"), F.col("lng").alias("q_lng"), F.col(fold).alias("q_fold"))
-        q = (q.withColumn("_qy", F.floor(F.col("q_lat") / size).cast("long"))
-              .withColumn("_qx", F.floor(F.col("q_lng") / size).cast("long")))
-        offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                            for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-        qb = (q.select("*", F.explode(offsets).alias("_o"))
-               .withColumn("_cy", F.col("_qy") + F.col("_o.dy")).withColumn("_cx", F.col("_qx") + F.col("_o.dx"))
-               .drop("_o"))
-        r = (reps.withColumn("_cy", F.floor(F.col("lat") / size).cast("long"))
-                 .withColumn("_cx", F.floor(F.col("lng") / size).cast("long")))
-        cand = (qb.join(r, ["_cy", "_cx"], "inner").filter(F.col(fold) != F.col("q_fold"))
-                  .withColumn("d", F.sqrt(F.pow(F.col("lat") - F.col("q_lat"), 2) + F.pow(F.col("lng") - F.col("q_lng"), 2))))
-        qk = ["q_lat", "q_lng", "q_fold"]
-        w = Window.partitionBy(*qk).orderBy("d", *by_key)
-        top = cand.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k)
-        edge = F.least(F.col("q_lat") - (F.col("_qy") - 1) * size, (F.col("_qy") + 2) * size - F.col("q_lat"),
-                       F.col("q_lng") - (F.col("_qx") - 1) * size, (F.col("_qx") + 2) * size - F.col("q_lng"))
-        per_q = (top.groupBy(*qk, "_qy", "_qx")
-                    .agg(F.count(F.lit(1)).alias("_n"), F.max("d").alias("_dk"),
-                         F.sum(F.when(F.col("d") == 0, F.col(target))).alias("_zs"),
-                         F.sum(F.when(F.col("d") == 0, 1).otherwise(0)).alias("_zn"),
-                         F.sum(F.when(F.col("d") > 0, F.col(target) / F.col("d"))).alias("_ws"),
-                         F.sum(F.when(F.col("d") > 0, 1.0 / F.col("d"))).alias("_w"))
-                    .withColumn("_ok", F.lit(True) if last else (F.col("_n") >= k) & (F.col("_dk") < edge)))
-        per_q = _materialise(spark, per_q)
-        done = per_q.filter("_ok").select(
-            F.col("q_lat").alias("lat"), F.col("q_lng").alias("lng"), F.col("q_fold").alias(fold),
-            F.when(F.col("_zn") > 0, F.col("_zs") / F.col("_zn")).otherwise(F.col("_ws") / F.col("_w")).alias("knn_value"))
-        settled.append(done)
-        ok_keys = done.select("lat", "lng", fold)
-        remaining = _materialise(spark, remaining.join(ok_keys, ["lat", "lng", fold], "left_anti"))
-        if last or remaining.isEmpty():
-            break
-        size *= 2
-    out = settled[0]
-    for d in settled[1:]:
-        out = out.unionByName(d)
-    # queries without any candidate at all (a single fold present) get null
-    return queries.join(out, ["lat", "lng", fold], "left")
+    parts = max(1, -(-points.count() // part_points))
+    bands = math.ceil(math.sqrt(parts))
+    cuts = points.approxQuantile("lat", [i / bands for i in range(1, bands)], 0.1 / bands) if bands > 1 else []
+    band = F.size(F.filter(F.array(*[F.lit(float(c)) for c in cuts]), lambda c: c <= F.col("lat"))) if cuts else F.lit(0)
+    placed = (points.withColumn("_band", band).repartitionByRange(parts, "_band", "lng", "lat")
+              .withColumn("part", F.spark_partition_id()).drop("_band"))
+    placed = _materialise(spark, placed)
+    corners = placed.groupBy("part").agg(F.min("lat"), F.min("lng"), F.max("lat"), F.max("lng")).collect()
+    return placed, np.array([tuple(c) for c in corners], dtype=float).reshape(-1, 5)
+
+
+def nearest_points(lat: np.ndarray, lng: np.ndarray, fold: np.ndarray, sites: pd.DataFrame, k: int,
+                   radius: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each point, the indexes and distances of its ``k`` nearest sites of other folds, within ``radius``.
+
+    ``sites`` are sorted by key, so that of equally distant ones the first count.
+    """
+    s_lat, s_lng, s_fold = (sites[c].to_numpy() for c in ("lat", "lng", "fold"))
+    for at in range(0, len(lat), 256):
+        rows = slice(at, at + 256)
+        d = np.sqrt((s_lat - lat[rows, None]) ** 2 + (s_lng - lng[rows, None]) ** 2)
+        d[s_fold == fold[rows, None]] = np.inf
+        limit = np.partition(d, k - 1, axis=1)[:, k - 1] if d.shape[1] > k else np.full(len(d), np.inf)
+        if radius is not None:
+            limit = np.minimum(limit, radius[rows])
+        for row, most in zip(d, limit):
+            near = np.flatnonzero((row <= most) & (row < np.inf))
+            near = near[np.argsort(row[near], kind="stable")[:k]]
+            yield near, row[near]
+
+
+def knn_surface(spark: SparkSession, pts: DataFrame, k: int = 15, target: str = "target", fold: str = "fold",
+                part_points: int = PART_POINTS) -> DataFrame:
+    """Exact k nearest neighbours in other folds, Euclidean on (lat, lng) degrees, ties by (src_file, item_pos).
+
+    Returns one row per distinct (lat, lng, fold) with ``knn_value``: the inverse-distance weighted mean target
+    of the k neighbours, or the plain mean of the zero-distance ones when any neighbour coincides with the point.
+
+    Rows at the same coordinate and fold ask the same question, and only the k smallest keys among them can be
+    chosen as neighbours. The points are dealt into rectangles with a bounded number of points. A point whose
+    k-th neighbour in its own rectangle is closer than any other rectangle is settled there; the others are sent
+    to each rectangle that their k-th neighbour's distance reaches.
+    """
+    by_key = ["src_file", "item_pos"]
+    points = (pts.select(*by_key, "lat", "lng", F.col(fold).alias("fold"), F.col(target).alias("target"))
+              .withColumn("_r", F.row_number().over(Window.partitionBy("lat", "lng", "fold").orderBy(*by_key)))
+              .filter(F.col("_r") <= k).drop("_r"))
+    placed, boxes = in_parts(spark, _materialise(spark, points), part_points)
+
+    def mean_of(near: np.ndarray, d: np.ndarray, price: np.ndarray) -> float | None:
+        if not len(near):
+            return None
+        zero = d == 0
+        return float(price[near[zero]].mean()) if zero.any() else float((price[near] / d).sum() / (1 / d).sum())
+
+    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(by_key, ignore_index=True)
+        own, price = rows["part"].iloc[0], rows["target"].to_numpy()
+        asked = rows[["lat", "lng", "fold"]].drop_duplicates(ignore_index=True)
+        lat, lng = asked["lat"].to_numpy(), asked["lng"].to_numpy()
+        found = list(nearest_points(lat, lng, asked["fold"].to_numpy(), rows, k))
+        radius = np.array([d[-1] if len(d) == k else np.inf for _, d in found])
+        others = boxes[boxes[:, 0] != own]
+        parts: list[list[int] | None] = []
+        for y, x, r in zip(lat, lng, radius):
+            dy = np.maximum(np.maximum(others[:, 1] - y, y - others[:, 3]), 0)
+            dx = np.maximum(np.maximum(others[:, 2] - x, x - others[:, 4]), 0)
+            reached = others[np.sqrt(dy ** 2 + dx ** 2) <= r * (1 + 1e-12), 0]
+            parts.append([int(own), *reached.astype(int).tolist()] if len(reached) else None)
+        return asked.assign(knn_value=[None if p else mean_of(*f, price) for p, f in zip(parts, found)], radius=radius, parts=parts)
+
+    def search(sites: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        sites = sites.sort_values(by_key, ignore_index=True)
+        found = list(nearest_points(*(asked[c].to_numpy() for c in ("lat", "lng", "fold")), sites, k, asked["radius"].to_numpy() * (1 + 1e-12)))
+        rows = np.repeat(np.arange(len(asked)), [len(near) for near, _ in found])
+        near = np.concatenate([np.zeros(0, int), *[n for n, _ in found]])
+        return pd.concat([asked[["lat", "lng", "fold"]].iloc[rows].reset_index(drop=True),
+                          pd.DataFrame({"d": np.concatenate([np.zeros(0), *[d for _, d in found]])}),
+                          sites[[*by_key, "target"]].iloc[near].reset_index(drop=True)], axis=1)
+
+    first = _materialise(spark, placed.groupBy("part").applyInPandas(settle, ASKED))
+    open_ = first.where("parts IS NOT NULL").select("lat", "lng", "fold", "radius", F.explode("parts").alias("part"))
+    near = placed.groupBy("part").cogroup(open_.groupBy("part")).applyInPandas(search, NEAR)
+    point = ["lat", "lng", "fold"]
+    rank = F.row_number().over(Window.partitionBy(*point).orderBy("d", *by_key))
+    zero = F.col("d") == 0
+    merged = near.withColumn("_rank", rank).where(F.col("_rank") <= k).groupBy(*point).agg(F.coalesce(
+        F.avg(F.when(zero, F.col("target"))),
+        F.sum(F.when(~zero, F.col("target") / F.col("d"))) / F.sum(F.when(~zero, 1 / F.col("d")))).alias("knn_value"))
+    # Points without any neighbour in another fold stay, with null.
+    rest = first.where("parts IS NOT NULL").select(*point).join(merged, point, "left")
+    return first.where("parts IS NULL").select(*point, "knn_value").union(rest).withColumnRenamed("fold", fold)
 
 
 def nearest_in_group(spark: SparkSession, points: DataFrame, sites: DataFrame, group: str,
