@@ -34,12 +34,6 @@ def trimmed(c) -> Column:
     return F.trim(col_of(c), F.lit(WHITE_SPACE))
 
 
-def finite_or_null(c) -> Column:
-    """NaN and infinities become null, so aggregates never see them."""
-    c = col_of(c)
-    return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(c)
-
-
 def number(c) -> Column:
     """Text trimmed of surrounding white space, as a double; null when it is not a finite decimal number.
 

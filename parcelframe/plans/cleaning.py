@@ -10,6 +10,9 @@ Every group statistic is one grouped aggregate joined back by key.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +33,15 @@ CLEAN_COLUMNS = ["src_file", "item_pos", "sggCd", "sggNm", "umdNm", "jibun", "fl
 
 def fill_from_building(rows: DataFrame, columns: list[str], keys: list[str] | None = None) -> DataFrame:
     """Fill nulls of ``columns`` with the mean over the other deals of the same building; no
-    global fallback (what stays null is left to the ratio back-solve)."""
-    keys = keys or BUILDING
-    stats = impute.group_stats(rows, keys, {c: F.col(c) for c in columns}, "mean")
-    out = rows.join(stats, keys, "left")
+    global fallback (what stays null is left to the ratio back-solve).
+
+    Most deals have no known building. Each gets a join key of its own, so they don't meet in one task.
+    """
+    building = F.to_json(F.array(*(keys or BUILDING)), {"ignoreNullFields": "false"})
+    known = reduce(and_, [F.col(k).isNotNull() for k in keys or BUILDING])
+    rows = rows.withColumn("_building", F.when(known, building).otherwise(F.concat(F.lit("-"), X.row_key_text())))
+    stats = impute.group_stats(rows.where(known), ["_building"], {c: F.col(c) for c in columns}, "mean")
+    out = rows.join(stats, "_building", "left").drop("_building")
     for c in columns:
         out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_g_{c}")))
     return out.drop(*[f"_g_{c}" for c in columns])

@@ -11,7 +11,6 @@ from parcelframe.operators import cache, encode, outliers, spatial
 from parcelframe.operators.core import latitude_key
 from parcelframe.operators.quantiles import exact_median, group_quantiles
 from parcelframe.plans.deals import base_rows
-from parcelframe.plans.enrich import merged_register_rows
 from parcelframe.sources.tables import Tables
 
 KEY = ["src_file", "item_pos"]
@@ -87,13 +86,11 @@ def priced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     The result feeds every spatial and encoding step, so it is checkpointed once to the
     shared checkpoint folder instead of being recomputed by each of them.
     """
-    kept, _ = outliers.quantile_trim(base_rows(spark, data_dir), PRICE, 0.02, 0.98)
-    priced = kept.filter(F.col(PRICE).isNotNull())
-    coords = merged_register_rows(spark, data_dir).select(
-        *KEY, "lat", "lng", "build_year", "plottage_ar", "parking_count", "building_name", "road_address",
-        "pubuse_items")
-    rows = encode.with_fold(priced.join(coords, KEY, "left"), 5)
-    return spatial._materialise(spark, rows)
+    base = spatial._materialise(spark, base_rows(spark, data_dir))
+    kept, _ = outliers.quantile_trim(base, PRICE, 0.02, 0.98)
+    registers = cache.current_registers(Tables(spark, data_dir).address_cache)
+    rows = cache.merge_registers(kept.filter(F.col(PRICE).isNotNull()), registers).drop("address_key")
+    return spatial._materialise(spark, encode.with_fold(rows, 5))
 
 
 def knn_rows(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:

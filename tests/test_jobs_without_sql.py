@@ -164,3 +164,13 @@ def test_price_model_beats_the_mean_on_held_out_rows(spark):
     assert math.isfinite(met["mape"])
     p = pred.select("predicted_price").toPandas()["predicted_price"]
     assert (p.dropna() >= 0).all()
+
+
+def test_building_fill_uses_deals_of_the_same_building_only(spark):
+    from parcelframe.plans.cleaning import fill_from_building
+
+    rows = [("a", 1, "tower", "road 1", 4.0), ("a", 2, "tower", "road 1", None), ("a", 3, "tower", "road 2", None),
+            ("a", 4, None, "road 1", None), ("a", 5, None, None, 9.0), ("a", 6, None, None, None), ("a", 7, "tower", "road 1", 6.0)]
+    df = spark.createDataFrame(rows, "src_file string, item_pos int, building_name string, road_address string, area double")
+    filled = {r.item_pos: r.area for r in fill_from_building(df, ["area"]).collect()}
+    assert filled == {1: 4.0, 2: 5.0, 3: None, 4: None, 5: 9.0, 6: None, 7: 6.0}
