@@ -112,7 +112,10 @@ def overlapping_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame
             .select("doc_id", "item_id", "best.item_words", "best.equal_words", (-F.col("best.back")).alias("doc_start")))
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that share a passage with a benchmark item; all columns stay."""
-    found = overlapping_items(spark, docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct()
+def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min_words: int = 1) -> DataFrame:
+    """``docs`` without the documents that share a passage with a benchmark item; all columns stay.
+
+    Items of fewer than ``min_words`` words remove nothing: an answer such as "yes" occurs in many documents.
+    """
+    found = overlapping_items(spark, docs, benchmark).where(F.col("item_words") >= min_words).select(F.col("doc_id").alias("found_id")).distinct()
     return docs.join(found, docs["doc_id"] == found["found_id"], "left_anti")

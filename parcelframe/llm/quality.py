@@ -73,7 +73,8 @@ def isotonic(raw: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray
             r1, y1, n1 = pools.pop()
             pools[-1] = [pools[-1][0] + r1, pools[-1][1] + y1, pools[-1][2] + n1]
     r, y, n = np.array(pools).T
-    return r / n, (y + 0.01) / (n + 0.02)
+    # Drawing small pools away from 0 and 1 must not change their order.
+    return r / n, np.maximum.accumulate((y + 0.01) / (n + 0.02))
 
 
 def fit_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, label: str = "quality",
