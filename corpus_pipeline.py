@@ -18,6 +18,9 @@ from parcelframe.llm.toxicity import drop_toxic
 from parcelframe.session import run_dir
 from parcelframe.sources.tables import load
 
+# Shorter benchmark items are common phrases, which clean documents hold too.
+SHORTEST_ITEM = 8
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return drop_toxic(spark, docs, load(spark, data_dir, "labels"))
@@ -32,7 +35,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def remove_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return drop_contaminated(spark, docs, load(spark, data_dir, "benchmark"))
+    """Documents go that share a passage with a benchmark item of :data:`SHORTEST_ITEM` words or more."""
+    return drop_contaminated(spark, docs, load(spark, data_dir, "benchmark"), min_words=SHORTEST_ITEM)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
