@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.functions import expr as X
-from parcelframe.operators import cache, clean, impute, outliers
+from parcelframe.operators import clean, impute, outliers
 from parcelframe.operators.core import count_if
 from parcelframe.plans.deals import base_rows
-from parcelframe.plans.register import backsolve_common_parking, mask_false_zeros, with_common_area
+from parcelframe.plans.register import backsolve_common_parking, with_register_facts
+from parcelframe.session import materialise
 from parcelframe.sources.tables import Tables
 
 KEY = ["src_file", "item_pos"]
@@ -49,16 +50,15 @@ def fill_from_building(rows: DataFrame, columns: list[str], keys: list[str] | No
 
 def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base rows with register values, common area, normalised floor and false zeros nulled."""
-    t = Tables(spark, data_dir)
-    merged = cache.merge_registers(base_rows(spark, data_dir), cache.current_registers(t.address_cache))
-    rows = with_common_area(spark, data_dir, merged).withColumn("floor", clean.floor_text("floor"))
-    return mask_false_zeros(rows).withColumn("parking_count", F.col("parking_count").cast("double"))
+    rows = with_register_facts(materialise(spark, base_rows(spark, data_dir)), Tables(spark, data_dir))
+    return (rows.withColumn("floor", clean.floor_text("floor"))
+                .withColumn("parking_count", F.col("parking_count").cast("double")))
 
 
 def filled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared rows with common area and parking filled and the two derived ratios."""
-    rows = fill_from_building(prepared_rows(spark, data_dir), ["pubuse_ar", "parking_count"])
-    rows = backsolve_common_parking(rows)
+    rows = materialise(spark, prepared_rows(spark, data_dir).drop("pubuse_items"))
+    rows = backsolve_common_parking(materialise(spark, fill_from_building(rows, ["pubuse_ar", "parking_count"])))
     area = F.col("building_ar")
     return (rows.withColumn("exclusive_rate", X.round_even(F.try_divide(area, area + F.col("pubuse_ar")), 4))
                 .withColumn("parking_density", X.round_even(F.try_divide(F.col("parking"), area), 4)))

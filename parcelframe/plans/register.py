@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.functions import expr as X
-from parcelframe.operators import register
+from parcelframe.operators import cache, register
 from parcelframe.operators.core import count_if
 from parcelframe.plans.deals import training_rows
-from parcelframe.plans.enrich import merged_register_rows
+from parcelframe.session import materialise
 from parcelframe.sources.tables import Tables
 
 KEY = ["src_file", "item_pos"]
@@ -57,15 +57,18 @@ def mask_false_zeros(rows: DataFrame) -> DataFrame:
                                                     F.lit(None).cast("int")).otherwise(F.col("parking_count"))))
 
 
-def with_common_area(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    """Rows with ``pubuse_ar`` from the register unit match of their deal."""
-    areas = common_area_rows(spark, data_dir).select(*KEY, "pubuse_ar")
-    return rows.join(areas, KEY, "left")
+def with_register_facts(deals: DataFrame, t: Tables) -> DataFrame:
+    """Deals with the register values of their address and ``pubuse_ar`` from the unit match, false zeros nulled.
+
+    ``deals`` are read for both, so they should be stored.
+    """
+    areas = register.common_area_match(deals, t.register_units).select(*KEY, "pubuse_ar")
+    return mask_false_zeros(cache.merge_registers(deals, cache.current_registers(t.address_cache)).join(areas, KEY, "left"))
 
 
 def masked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register-merged deal rows with common area from the unit match and false zeros nulled."""
-    return mask_false_zeros(with_common_area(spark, data_dir, merged_register_rows(spark, data_dir)))
+    return with_register_facts(materialise(spark, training_rows(spark, data_dir)), Tables(spark, data_dir))
 
 
 def false_zero_masking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +98,8 @@ def backsolve_common_parking(rows: DataFrame, keys: list[str] | None = None) ->
     for k in keys:
         c = F.col(k).isNotNull()
         not_null = c if not_null is None else not_null & c
-    stats = (rows.filter(not_null).groupBy(*keys)
-                 .agg(F.avg("_share").alias("_gs"), F.avg("_ratio").alias("_gr")))
+    stats = materialise(rows.sparkSession, rows.filter(not_null).groupBy(*keys)
+                        .agg(F.avg("_share").alias("_gs"), F.avg("_ratio").alias("_gr")))
     g = rows.agg(F.avg("_share").alias("s"), F.avg("_ratio").alias("r")).first()
     rows = rows.join(stats, keys, "left")
     s = F.coalesce(F.col("_gs"), F.lit(g["s"]).cast("double"))
@@ -110,8 +113,9 @@ def backsolve_common_parking(rows: DataFrame, keys: list[str] | None = None) ->
 
 
 def backsolved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Masked rows with missing common area and parking back-solved from group ratios."""
-    return backsolve_common_parking(masked_rows(spark, data_dir))
+    """Key, common area and parking of the masked rows, the missing ones back-solved from group ratios."""
+    used = [*KEY, "umdNm", "buildingUse", "building_ar", "pubuse_ar", "parking_count"]
+    return backsolve_common_parking(materialise(spark, masked_rows(spark, data_dir).select(*used)))
 
 
 def ratio_backsolve(spark: SparkSession, data_dir: str) -> DataFrame:
