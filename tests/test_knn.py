@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from parcelframe.operators.spatial import knn_surface
+from parcelframe.operators.spatial import knn_surface, within_reach
 
 
 @pytest.mark.parametrize("part_points", [5_000, 30])
@@ -24,3 +24,10 @@ def test_surface_equals_all_pairs(spark, part_points):
     alone = knn_surface(spark, df.where("fold = 1"), part_points=part_points).collect()
     assert alone and all(r.knn_value is None for r in alone)
     assert knn_surface(spark, df.where("false")).count() == 0
+
+
+def test_points_look_only_at_parts_within_reach():
+    boxes = np.array([[1, 0, 2, 1, 3], [2, 0, 9, 1, 10], [3, 5, 0, 6, 1]], dtype=float)
+    lat, lng = np.array([0.2, 0.8]), np.array([0.1, 1.0])
+    assert within_reach(boxes, lat, lng, np.array([0.5, 1.0]))[:, 0].tolist() == [1]
+    assert len(within_reach(boxes, lat, lng, np.array([0.5, np.inf]))) == 3
