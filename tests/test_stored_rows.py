@@ -1,5 +1,7 @@
 """Jobs derive their rows once, store them and go on from there; what a fit shuffles doesn't grow with the rows."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +59,21 @@ def test_variants_share_their_base_rows(spark, odd, monkeypatch):
 
     monkeypatch.setattr(spatial, "base_rows", again)
     assert set(finalize.variant_rows(spark, odd)) == {"raw", "clean", "enriched"}
+
+
+def test_hotspot_distances_join_the_rows_once(spark):
+    deals = [("f", 1, "a", 37.5, 127.0), ("f", 1, "a", 37.6, 127.0), ("f", 2, "a", None, 127.0), ("f", 3, None, 37.5, 127.0), ("f", 4, "b", 37.5, 127.0)]
+    rows = spark.createDataFrame(deals, "src_file string, item_pos int, sggNm string, lat double, lng double")
+    hotspots = spark.createDataFrame([("a", 37.5, 127.0)], "sggNm string, lat double, lng double")
+    got = spatial.with_hotspot_distance(spark, rows, hotspots)
+    away = 6371 * math.radians(0.1)
+    found = sorted((r.item_pos, r.dist_to_closest_hotspot) for r in got.collect())
+    assert [i for i, _ in found] == [1, 1, 2, 3, 4]
+    assert [d for _, d in found] == pytest.approx([0, away, *[away / 2] * 3])
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
+def test_model_rows_are_stored_without_columns_that_no_model_uses(spark, odd):
+    all_columns, stored = (set(spatial.priced_rows(spark, odd, without=names).columns) for names in ((), models.UNUSED))
+    assert all_columns - stored == models.UNUSED & all_columns and "pubuse_items" not in stored
+    assert {"jibun", "sggCd", "lat", "lng", "build_year", "fold"} <= stored
