@@ -77,3 +77,8 @@ def test_model_rows_are_stored_without_columns_that_no_model_uses(spark, odd):
     all_columns, stored = (set(spatial.priced_rows(spark, odd, without=names).columns) for names in ((), models.UNUSED))
     assert all_columns - stored == models.UNUSED & all_columns and "pubuse_items" not in stored
     assert {"jibun", "sggCd", "lat", "lng", "build_year", "fold"} <= stored
+
+
+def test_place_jobs_store_only_what_they_read(spark, odd):
+    assert set(spatial.placed_rows(spark, odd).columns) == {
+        "src_file", "item_pos", "sggCd", "sggNm", "umdNm", "dealYear", "dealMonth", "adjusted_price_per_m2", "lat", "lng", "fold"}
