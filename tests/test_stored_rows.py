@@ -79,6 +79,20 @@ def test_model_rows_are_stored_without_columns_that_no_model_uses(spark, odd):
     assert {"jibun", "sggCd", "lat", "lng", "build_year", "fold"} <= stored
 
 
+def test_ablation_stores_one_input_for_its_fits(spark, monkeypatch):
+    rows = spark.range(60).select(F.lit("f").alias("src_file"), F.col("id").cast("int").alias("item_pos"), (F.col("id") % 5).cast("int").alias("fold"),
+                                  (F.col("id") / 10 + 37).alias("lat"), (F.col("id") / 9 + 127).alias("lng"), F.lit(1.0).alias("spatial_knn_price"), F.lit("u").alias("umdNm"),
+                                  (F.col("id") * 10.0 + 5).alias("adjusted_price_per_m2"))
+    monkeypatch.setattr(models, "priced_rows", lambda *_, **__: rows)
+    monkeypatch.setattr(models, "final_rows", lambda *_: rows)
+    monkeypatch.setattr(models, "TREE_SURFACE_GBT", {"maxIter": 1, "maxDepth": 2, "stepSize": 0.1})
+    stored, store = [], models._fit_input
+    monkeypatch.setattr(models, "_fit_input", lambda *given: stored.append(1) or store(*given))
+    got = {r.setting: r.n_features for r in models.feature_ablation(spark, "", {"maxIter": 1, "maxDepth": 2}).collect()}
+    assert got == {"knn_only": 4, "tree_only": 4, "both": 5}
+    assert len(stored) == 2  # for the tree surface, and for the three settings together
+
+
 def test_place_jobs_store_only_what_they_read(spark, odd):
     assert set(spatial.placed_rows(spark, odd).columns) == {
         "src_file", "item_pos", "sggCd", "sggNm", "umdNm", "dealYear", "dealMonth", "adjusted_price_per_m2", "lat", "lng", "fold"}
