@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelframe.operators import clean, encode, model
 from parcelframe.operators.core import latitude_key
+from parcelframe.plans.models import MOST_MODEL_ROWS, model_partitions
 
 
 def test_rows_without_a_point_get_keys_of_their_own(spark):
@@ -54,3 +55,9 @@ def test_text_features_never_see_their_own_price(spark):
     changed = df.withColumn(model.PRICE, F.when(F.col("item_pos") == 3, 1e6).otherwise(F.col(model.PRICE)))
     again = {r.item_pos: r.umdNm for r in model.encode_training_text(changed, features)[0].collect()}
     assert again[3] == coded[3] and again[5] == coded[5] and any(again[i] != coded[i] for i in coded)
+
+
+def test_fits_at_the_same_time_share_the_cores():
+    assert model_partitions(1_000_000, cores=12) == 12
+    assert model_partitions(1_000_000, cores=12, fits=7) == 2
+    assert model_partitions(20 * MOST_MODEL_ROWS, cores=12, fits=7) == 21
