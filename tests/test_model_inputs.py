@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelframe.operators import clean, encode, model
 from parcelframe.operators.core import latitude_key
 from parcelframe.plans.models import MOST_MODEL_ROWS, model_partitions
+from parcelframe.sources.tables import DEAL_ITEM_FIELDS
 
 
 def test_rows_without_a_point_get_keys_of_their_own(spark):
@@ -61,3 +62,15 @@ def test_fits_at_the_same_time_share_the_cores():
     assert model_partitions(1_000_000, cores=12) == 12
     assert model_partitions(1_000_000, cores=12, fits=7) == 2
     assert model_partitions(20 * MOST_MODEL_ROWS, cores=12, fits=7) == 21
+
+
+def test_columns_left_out_do_not_change_which_deal_stays(spark):
+    fields = [*DEAL_ITEM_FIELDS, "collected_at", "src_file", "item_pos"]
+    same = dict.fromkeys(fields, "1") | {"cdealType": None}
+    rows = [same | {"floor": floor, "landUse": use, "estateAgentSggNm": agent}
+            for floor, use, agent in [("3", "b", "x"), ("3", "a", "z"), ("4", "a", "a")]]
+    deals = spark.createDataFrame([tuple(r[f] for f in fields) for r in rows], ", ".join(f"{f} string" for f in fields))
+    whole, part = clean.training_set(deals), clean.training_set(deals, without=["floor", "estateAgentSggNm"])
+    assert "estateAgentSggNm" not in part.columns and set(part.columns) < set(whole.columns)
+    assert [tuple(r) for r in part.collect()] == [tuple(r) for r in whole.select(*part.columns).collect()]
+    assert part.first().landUse == "a" and part.first().floor == "3"
