@@ -10,6 +10,7 @@ Every group statistic is one grouped aggregate joined back by key.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
@@ -30,6 +31,9 @@ BUILDING = ["building_name", "road_address"]
 CLEAN_COLUMNS = ["src_file", "item_pos", "sggCd", "sggNm", "umdNm", "jibun", "floor", "buildingType", "buildingUse",
                  "building_ar", "build_year", "plottage_ar", "building_name", "road_address", "lat", "lng",
                  "pubuse_ar", "parking", "exclusive_rate", "parking_density", "deal_ym", PRICE]
+# Received fields that neither the cleaning steps nor the cleaned columns use.
+NOT_CLEANED = {"dealAmount", "cdealType", "dealYear", "dealMonth", "dealDay", "landUse", "buyerGbn", "slerGbn", "dealingGbn",
+               "estateAgentSggNm", "collected_at", "deal_amount", "land_index", "latest_index", "sgg_key", "sgg_name_filled"}
 
 
 def fill_from_building(rows: DataFrame, columns: list[str], keys: list[str] | None = None) -> DataFrame:
@@ -48,29 +52,32 @@ def fill_from_building(rows: DataFrame, columns: list[str], keys: list[str] | No
     return out.drop(*[f"_g_{c}" for c in columns])
 
 
-def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base rows with register values, common area, normalised floor and false zeros nulled."""
-    rows = with_register_facts(materialise(spark, base_rows(spark, data_dir)), Tables(spark, data_dir))
+def prepared_rows(spark: SparkSession, data_dir: str, without: Iterable[str] = ()) -> DataFrame:
+    """Base rows with register values, common area, normalised floor and false zeros nulled.
+
+    Columns named in ``without`` are neither stored nor moved.
+    """
+    rows = with_register_facts(materialise(spark, base_rows(spark, data_dir, without)), Tables(spark, data_dir))
     return (rows.withColumn("floor", clean.floor_text("floor"))
                 .withColumn("parking_count", F.col("parking_count").cast("double")))
 
 
-def filled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def filled_rows(spark: SparkSession, data_dir: str, without: Iterable[str] = ()) -> DataFrame:
     """Prepared rows with common area and parking filled and the two derived ratios."""
-    rows = materialise(spark, prepared_rows(spark, data_dir).drop("pubuse_items"))
+    rows = materialise(spark, prepared_rows(spark, data_dir, without).drop("pubuse_items"))
     rows = backsolve_common_parking(materialise(spark, fill_from_building(rows, ["pubuse_ar", "parking_count"])))
     area = F.col("building_ar")
     return (rows.withColumn("exclusive_rate", X.round_even(F.try_divide(area, area + F.col("pubuse_ar")), 4))
                 .withColumn("parking_density", X.round_even(F.try_divide(F.col("parking"), area), 4)))
 
 
-def cleaned_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+def cleaned_rows(spark: SparkSession, data_dir: str, without: Iterable[str] = ()) -> tuple[DataFrame, dict]:
     """The cleaned deal set and the price bounds used to trim it (null prices are kept)."""
-    return outliers.quantile_trim(filled_rows(spark, data_dir), PRICE, 0.02, 0.98)
+    return outliers.quantile_trim(filled_rows(spark, data_dir, without), PRICE, 0.02, 0.98)
 
 
 def clean_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept, _ = cleaned_rows(spark, data_dir)
+    kept, _ = cleaned_rows(spark, data_dir, NOT_CLEANED)
     return kept.select(*CLEAN_COLUMNS)
 
 

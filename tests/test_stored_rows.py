@@ -96,3 +96,10 @@ def test_ablation_stores_one_input_for_its_fits(spark, monkeypatch):
 def test_place_jobs_store_only_what_they_read(spark, odd):
     assert set(spatial.placed_rows(spark, odd).columns) == {
         "src_file", "item_pos", "sggCd", "sggNm", "umdNm", "dealYear", "dealMonth", "adjusted_price_per_m2", "lat", "lng", "fold"}
+
+
+def test_cleaning_stores_no_unused_fields(spark, odd, monkeypatch):
+    stored, store = [], cleaning.materialise
+    monkeypatch.setattr(cleaning, "materialise", lambda spark, rows: stored.append(rows.columns) or store(spark, rows))
+    assert cleaning.clean_deals(spark, odd).columns == cleaning.CLEAN_COLUMNS
+    assert len(stored) == 3 and not any(cleaning.NOT_CLEANED & {*columns} for columns in stored)
